@@ -286,3 +286,128 @@ def payment_discount_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("transactions"), revenue_sum().alias("revenue"),
                  F.count_distinct("customer_id").cast("long").alias("unique_customers")))
 
+
+
+# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+
+_MCR = """
+  SELECT p.category, date_trunc('month', s.date)::DATE AS month,
+         CAST(sum(s.price * s.quantity) AS DECIMAL(31,2)) AS revenue
+  FROM core_sales s JOIN core_products p ON s.product_id = p.product_id GROUP BY 1, 2"""
+
+MONTHLY_KPI_SUMMARY_SQL = """
+SELECT date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS sales,
+       count(DISTINCT transaction_id)::BIGINT AS transactions,
+       CAST(sum(price * quantity) AS DECIMAL(31,2)) AS revenue,
+       count(DISTINCT customer_id)::BIGINT AS customers,
+       CAST(sum(price * quantity) AS DOUBLE) / count(DISTINCT transaction_id) AS avg_check,
+       CAST(count(*) FILTER (WHERE price IS NOT NULL AND quantity IS NOT NULL) AS DOUBLE) / count(*) AS priced_share
+FROM core_sales GROUP BY 1
+"""
+
+CATEGORY_MONTH_OVER_MONTH_SQL = f"""
+WITH m AS ({_MCR})
+SELECT a.category, a.month, a.revenue, b.revenue AS prev_month_revenue,
+       CASE WHEN b.revenue = 0 THEN NULL
+            ELSE CAST(a.revenue - b.revenue AS DOUBLE) * 100.0 / CAST(b.revenue AS DOUBLE) END AS growth_pct
+FROM m a LEFT JOIN m b ON a.category = b.category AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+CATEGORY_YEAR_OVER_YEAR_SQL = f"""
+WITH m AS ({_MCR})
+SELECT a.category, a.month, a.revenue, b.revenue AS last_year_revenue,
+       CASE WHEN b.revenue = 0 THEN NULL
+            ELSE CAST(a.revenue - b.revenue AS DOUBLE) * 100.0 / CAST(b.revenue AS DOUBLE) END AS yoy_pct
+FROM m a LEFT JOIN m b ON a.category = b.category AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+WITH m AS (SELECT * FROM ({_MCR}) WHERE revenue IS NOT NULL)
+SELECT category, month, revenue,
+       100.0 * (CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE), 0))
+         AS share_pct
+FROM m
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_MONTH_SQL = """
+WITH t AS (
+  SELECT p.category, date_trunc('month', s.date)::DATE AS month, s.product_id,
+         CAST(sum(s.price * s.quantity) AS DECIMAL(31,2)) AS revenue, CAST(sum(s.quantity) AS BIGINT) AS units
+  FROM core_sales s JOIN core_products p ON s.product_id = p.product_id GROUP BY 1, 2, 3),
+r AS (SELECT *, rank() OVER (PARTITION BY category, month ORDER BY revenue DESC) AS rnk
+      FROM t WHERE revenue IS NOT NULL)
+SELECT category, month, product_id, revenue, units, rnk::INTEGER AS rank FROM r WHERE rnk <= 10
+"""
+
+DAILY_REVENUE_ROLLING_SQL = """
+WITH d AS (SELECT date AS day, count(*) AS sales, coalesce(sum(price * quantity), 0) AS revenue
+           FROM core_sales GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+f AS (SELECT days.day, coalesce(d.sales, 0)::BIGINT AS sales,
+             CAST(coalesce(d.revenue, 0) AS DECIMAL(31,2)) AS revenue
+      FROM days LEFT JOIN d ON days.day = d.day)
+SELECT day, sales, revenue,
+       CAST(sum(revenue) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DECIMAL(31,2)) AS revenue_7d,
+       CAST(sum(revenue) OVER (ORDER BY day ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS DECIMAL(31,2)) AS revenue_28d
+FROM f
+"""
+
+WEEKDAY_SALES_PATTERN_SQL = """
+SELECT p.category, CAST(isodow(s.date) AS INTEGER) AS weekday, count(*)::BIGINT AS sales,
+       CAST(sum(s.price * s.quantity) AS DECIMAL(31,2)) AS revenue,
+       count(DISTINCT s.date)::BIGINT AS days,
+       CAST(sum(s.price * s.quantity) AS DOUBLE) / count(DISTINCT s.date) AS avg_daily_revenue
+FROM core_sales s JOIN core_products p ON s.product_id = p.product_id GROUP BY 1, 2
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = """
+SELECT product_id, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS sales,
+       min(price) AS min_price, max(price) AS max_price,
+       CAST(CAST(median(CAST(price * 100 AS BIGINT)) AS DECIMAL(18,1)) / 100 AS DECIMAL(13,3)) AS median_price
+FROM core_sales WHERE product_id IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_VALUE_BANDS_SQL = """
+WITH l AS (
+  SELECT p.category, s.price * s.quantity AS amount
+  FROM core_sales s JOIN core_products p ON s.product_id = p.product_id
+  WHERE s.price IS NOT NULL AND s.quantity IS NOT NULL)
+SELECT category,
+       CASE WHEN amount < 5 THEN '0-5' WHEN amount < 10 THEN '5-10' WHEN amount < 25 THEN '10-25'
+            WHEN amount < 50 THEN '25-50' WHEN amount < 100 THEN '50-100' WHEN amount < 250 THEN '100-250'
+            ELSE '250+' END AS band,
+       count(*)::BIGINT AS lines, CAST(sum(amount) AS DECIMAL(31,2)) AS revenue
+FROM l GROUP BY 1, 2
+"""
+
+MART_COVERAGE_GAPS_SQL = """
+SELECT date_trunc('month', s.date)::DATE AS month, count(*)::BIGINT AS sales,
+       count(*) FILTER (WHERE s.product_id IS NULL)::BIGINT AS no_product,
+       count(*) FILTER (WHERE s.product_id IS NOT NULL AND p.product_id IS NULL)::BIGINT AS unknown_product,
+       count(*) FILTER (WHERE s.customer_id IS NULL)::BIGINT AS no_customer,
+       count(*) FILTER (WHERE s.payment_method IS NULL)::BIGINT AS no_payment_method,
+       count(*) FILTER (WHERE s.price IS NULL OR s.quantity IS NULL)::BIGINT AS unpriced,
+       CAST(sum(s.price * s.quantity) FILTER (WHERE p.product_id IS NULL) AS DECIMAL(31,2)) AS dropped_revenue
+FROM core_sales s LEFT JOIN core_products p ON s.product_id = p.product_id GROUP BY 1
+"""
+
+DORMANT_PRODUCTS_SQL = """
+WITH s AS (
+  SELECT product_id, max(date) AS last_sale,
+         count(*) FILTER (WHERE date > DATE '2024-12-10' - INTERVAL 90 DAY AND date <= DATE '2024-12-10') AS n
+  FROM core_sales WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT p.product_id, p.category, s.last_sale, coalesce(s.n, 0)::BIGINT AS sales_90d, coalesce(s.n, 0) = 0 AS dormant
+FROM core_products p LEFT JOIN s ON p.product_id = s.product_id
+"""
+
+PRICE_OUTLIERS_SQL = """
+WITH m AS (
+  SELECT product_id,
+         CAST(CAST(median(CAST(price * 100 AS BIGINT)) AS DECIMAL(18,1)) / 100 AS DECIMAL(13,3)) AS median_price
+  FROM core_sales WHERE product_id IS NOT NULL AND price IS NOT NULL
+  GROUP BY 1 HAVING count(*) >= 5)
+SELECT s.sale_id, s.product_id, s.price, m.median_price,
+       CAST(s.price AS DOUBLE) / CAST(m.median_price AS DOUBLE) AS ratio
+FROM core_sales s JOIN m ON s.product_id = m.product_id
+WHERE s.price IS NOT NULL AND (s.price < m.median_price * 0.5 OR s.price > m.median_price * 2)
+"""

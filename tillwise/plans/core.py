@@ -310,3 +310,49 @@ def feed_to_marts(spark: SparkSession, data_dir: str, root: str | None = None) -
     """The whole run over the feed tables; one row per step with its written row count."""
     return run_pipeline(spark, read_table(spark, data_dir, "retail_feed"),
                         read_table(spark, data_dir, "feed_files"), root)
+
+
+# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+
+STAGING_MARK_PROCESSED_SQL = """
+SELECT load_id, transaction_id, CASE WHEN is_processed = false THEN true ELSE is_processed END AS is_processed
+FROM staged_sales
+"""
+
+PRODUCT_DIMENSION_BUILD_SQL = """
+SELECT product_id, arg_max(trim(category, ' '), load_id) AS category,
+       TIMESTAMP '2025-02-01 06:00:00' AS valid_from
+FROM staged_sales WHERE product_id IS NOT NULL AND category IS NOT NULL GROUP BY 1
+"""
+
+PRODUCT_DIMENSION_UPSERT_SQL = """
+WITH inc AS (
+  SELECT product_id, arg_max(trim(category, ' '), load_id) AS category
+  FROM staged_sales WHERE is_processed = false AND product_id IS NOT NULL AND category IS NOT NULL GROUP BY 1)
+SELECT coalesce(c.product_id, i.product_id) AS product_id,
+       CASE WHEN i.product_id IS NOT NULL THEN i.category ELSE c.category END AS category,
+       CASE WHEN c.product_id IS NULL THEN TIMESTAMP '2025-02-01 06:00:00'
+            WHEN i.product_id IS NOT NULL AND c.category IS DISTINCT FROM i.category THEN TIMESTAMP '2025-02-01 00:00:00'
+            ELSE c.valid_from END AS valid_from
+FROM core_products c FULL OUTER JOIN inc i ON c.product_id = i.product_id
+"""
+
+PRODUCT_CATEGORY_CONFLICTS_SQL = """
+WITH r AS (SELECT product_id, trim(category, ' ') AS category, load_id
+           FROM staged_sales WHERE product_id IS NOT NULL AND category IS NOT NULL)
+SELECT product_id, list_sort(list(DISTINCT category)) AS categories, arg_max(category, load_id) AS kept_category,
+       count(*)::BIGINT AS rows
+FROM r GROUP BY 1 HAVING count(DISTINCT category) >= 2
+"""
+
+STAGING_KEY_CONFLICTS_SQL = """
+WITH p AS (SELECT * FROM staged_sales WHERE is_processed = false AND transaction_id IS NOT NULL),
+v AS (SELECT transaction_id, count(*) AS n, min(load_id) AS first_load_id FROM p
+      GROUP BY transaction_id, date, product_id, category, price, quantity, customer_id, payment_method,
+               location, total_spent, discount),
+t AS (SELECT transaction_id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS versions, min(first_load_id) AS first_load_id
+      FROM v GROUP BY 1 HAVING sum(n) >= 2)
+SELECT t.transaction_id, rows, versions, first_load_id,
+       t.transaction_id IN (SELECT transaction_id FROM core_sales) AS in_core
+FROM t
+"""

@@ -176,3 +176,120 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("active_3m", F.lit(0)).cast("long").alias("active_3m"),
                     F.coalesce("new_customers", F.lit(0)).cast("long").alias("new_customers")))
 
+
+
+# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH t AS (
+  SELECT customer_id, count(DISTINCT transaction_id)::BIGINT AS orders,
+         CAST(coalesce(sum(price * quantity), 0) AS DECIMAL(31,2)) AS revenue,
+         min(date) AS first_date, max(date) AS last_date
+  FROM core_sales WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT customer_id, orders, revenue, first_date, last_date,
+       CAST(last_date - first_date AS INTEGER) AS tenure_days,
+       CAST(revenue AS DOUBLE) / orders AS avg_order_value,
+       CAST(revenue AS DOUBLE) / ((year(last_date) - year(first_date)) * 12 + month(last_date) - month(first_date) + 1)
+         AS monthly_value
+FROM t
+"""
+
+COHORT_RETENTION_MATRIX_SQL = """
+WITH cm AS (SELECT DISTINCT customer_id, date_trunc('month', date)::DATE AS month
+            FROM core_sales WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, month, min(month) OVER (PARTITION BY customer_id) AS cohort FROM cm),
+cells AS (SELECT cohort,
+                 CAST((year(month) - year(cohort)) * 12 + month(month) - month(cohort) AS INTEGER) AS period,
+                 count(*)::BIGINT AS active
+          FROM c GROUP BY 1, 2)
+SELECT a.cohort, a.period, b.active AS cohort_size, a.active,
+       100.0 * (CAST(a.active AS DOUBLE) / b.active) AS retention_pct
+FROM cells a JOIN cells b ON a.cohort = b.cohort AND b.period = 0
+"""
+
+NEW_VS_RETURNING_REVENUE_SQL = """
+WITH s AS (SELECT customer_id, date_trunc('month', date)::DATE AS month, price * quantity AS amount
+           FROM core_sales WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort FROM s GROUP BY 1)
+SELECT s.month, CASE WHEN s.month = f.cohort THEN 'new' ELSE 'returning' END AS customer_kind,
+       count(DISTINCT s.customer_id)::BIGINT AS customers, count(*)::BIGINT AS sales,
+       CAST(sum(amount) AS DECIMAL(31,2)) AS revenue
+FROM s JOIN f ON s.customer_id = f.customer_id GROUP BY 1, 2
+"""
+
+ROLLING_ACTIVE_CUSTOMERS_SQL = """
+WITH cm AS (SELECT DISTINCT customer_id, date_trunc('month', date)::DATE AS month
+            FROM core_sales WHERE customer_id IS NOT NULL),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM cm),
+firsts AS (SELECT customer_id, min(month) AS first FROM cm GROUP BY 1)
+SELECT m.month,
+       (SELECT count(*) FROM cm WHERE cm.month = m.month)::BIGINT AS active_1m,
+       (SELECT count(DISTINCT customer_id) FROM cm
+         WHERE cm.month <= m.month AND cm.month > CAST(m.month - INTERVAL 3 MONTH AS DATE))::BIGINT AS active_3m,
+       (SELECT count(*) FROM firsts WHERE firsts.first = m.month)::BIGINT AS new_customers
+FROM months m
+"""
+
+VIP_AND_DORMANT_CUSTOMERS_SQL = """
+WITH t AS (
+  SELECT customer_id, CAST(coalesce(sum(price * quantity), 0) AS DECIMAL(31,2)) AS total_spent,
+         max(date) AS last_purchase
+  FROM core_sales WHERE customer_id IS NOT NULL GROUP BY 1),
+r AS (SELECT *, rank() OVER (ORDER BY total_spent DESC) AS rnk, count(*) OVER () AS n FROM t)
+SELECT customer_id, total_spent, last_purchase,
+       CAST(DATE '2024-12-10' - last_purchase AS INTEGER) AS days_since_last,
+       rnk <= ceil(0.05 * n) AS vip, (DATE '2024-12-10' - last_purchase) > 90 AS dormant
+FROM r
+"""
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH t AS (
+  SELECT customer_id, CAST(DATE '2024-12-10' - max(date) AS INTEGER) AS recency_days,
+         count(DISTINCT transaction_id)::BIGINT AS frequency,
+         CAST(coalesce(sum(price * quantity), 0) AS DECIMAL(31,2)) AS monetary
+  FROM core_sales WHERE customer_id IS NOT NULL GROUP BY 1),
+r AS (SELECT *, count(*) OVER () AS n,
+             rank() OVER (ORDER BY recency_days DESC) AS rr,
+             rank() OVER (ORDER BY frequency) AS fr,
+             rank() OVER (ORDER BY monetary) AS mr FROM t),
+s AS (SELECT *, CAST(1 + (5 * (rr - 1)) // n AS INTEGER) AS r_score, CAST(1 + (5 * (fr - 1)) // n AS INTEGER) AS f_score,
+             CAST(1 + (5 * (mr - 1)) // n AS INTEGER) AS m_score FROM r)
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm
+FROM s
+"""
+
+CUSTOMER_CATEGORY_AFFINITY_SQL = """
+WITH c AS (
+  SELECT s.customer_id, p.category, CAST(coalesce(sum(s.price * s.quantity), 0) AS DECIMAL(31,2)) AS revenue
+  FROM core_sales s JOIN core_products p ON s.product_id = p.product_id
+  WHERE s.customer_id IS NOT NULL GROUP BY 1, 2)
+SELECT customer_id, category, revenue,
+       100.0 * (CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY customer_id) AS DOUBLE), 0))
+         AS share_pct,
+       row_number() OVER (PARTITION BY customer_id ORDER BY revenue DESC, category) = 1 AS is_top
+FROM c
+"""
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, date FROM core_sales WHERE customer_id IS NOT NULL),
+g AS (SELECT customer_id, date - lag(date) OVER (PARTITION BY customer_id ORDER BY date) AS gap FROM d)
+SELECT customer_id, count(*)::BIGINT AS purchase_days, avg(gap) AS mean_gap_days,
+       CAST(median(gap) AS DOUBLE) AS median_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY 1 HAVING count(*) >= 2
+"""
+
+CUSTOMER_REVENUE_CONCENTRATION_SQL = """
+WITH cm AS (
+  SELECT date_trunc('month', date)::DATE AS month, customer_id,
+         CAST(coalesce(sum(price * quantity), 0) AS DECIMAL(31,2)) AS revenue
+  FROM core_sales WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC) AS pos,
+             count(*) OVER (PARTITION BY month) AS n FROM cm)
+SELECT month, max(n)::BIGINT AS customers, CAST(ceil(0.1 * max(n)) AS BIGINT) AS top_customers,
+       CAST(sum(revenue) FILTER (WHERE pos <= ceil(0.1 * n)) AS DECIMAL(31,2)) AS top_revenue,
+       CAST(sum(revenue) AS DECIMAL(31,2)) AS total_revenue,
+       100.0 * (CAST(sum(revenue) FILTER (WHERE pos <= ceil(0.1 * n)) AS DOUBLE)
+                / nullif(CAST(sum(revenue) AS DOUBLE), 0)) AS top_share_pct
+FROM r GROUP BY 1
+"""

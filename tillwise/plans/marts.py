@@ -253,3 +253,101 @@ def customer_lifecycle_stats_query(spark: SparkSession, data_dir: str) -> DataFr
              F.count_distinct("transaction_id").cast("long").alias("total_orders"),
              revenue_sum().alias("total_spent"))
     )
+
+
+# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+
+_ONLINE = "('online', 'card', 'digital')"
+
+MONTHLY_CATEGORY_REVENUE_SQL = """
+SELECT p.category, date_trunc('month', s.date)::DATE AS month,
+       CAST(sum(s.price * s.quantity) AS DECIMAL(31,2)) AS revenue, count(*)::BIGINT AS transactions
+FROM core_sales s JOIN core_products p ON s.product_id = p.product_id
+GROUP BY 1, 2
+"""
+
+MONTHLY_AVERAGE_CHECK_SQL = """
+SELECT date_trunc('month', s.date)::DATE AS month, p.category,
+       CAST(sum(s.price * s.quantity) AS DOUBLE) / count(DISTINCT s.transaction_id) AS avg_check,
+       CAST(sum(s.price * s.quantity) AS DOUBLE) / nullif(count(DISTINCT s.customer_id), 0) AS avg_customer_value,
+       count(DISTINCT s.customer_id)::BIGINT AS unique_customers
+FROM core_sales s JOIN core_products p ON s.product_id = p.product_id
+GROUP BY 1, 2
+"""
+
+COHORT_RETENTION_SQL = """
+WITH c AS (
+  SELECT customer_id, date_trunc('month', min(date))::DATE AS first_month,
+         date_trunc('month', max(date))::DATE AS last_month
+  FROM core_sales WHERE customer_id IS NOT NULL GROUP BY 1),
+g AS (
+  SELECT first_month, count(*) AS n, count(*) FILTER (WHERE last_month >= DATE '2024-11-01') AS k
+  FROM c GROUP BY 1)
+SELECT first_month AS cohort,
+       CAST((2024 - year(first_month)) * 12 + 12 - month(first_month) AS INTEGER) AS months_since_first_purchase,
+       n::BIGINT AS customers,
+       CAST(((2000 * k + n) // (2 * n)) / 10.0 AS DECIMAL(4,1)) AS retention_rate,
+       CAST(DATE '2024-12-01' - first_month AS INTEGER) AS days_since_first_purchase
+FROM g
+"""
+
+CUSTOMER_CATEGORY_ACTIVITY_SQL = """
+SELECT s.customer_id, p.category, date_trunc('month', s.date)::DATE AS month,
+       CAST(sum(s.price * s.quantity) AS DECIMAL(31,2)) AS total_spent,
+       count(DISTINCT s.transaction_id)::BIGINT AS transactions_count
+FROM core_sales s JOIN core_products p ON s.product_id = p.product_id
+WHERE s.customer_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+SALES_CHANNEL_SUMMARY_SQL = f"""
+SELECT CASE WHEN s.payment_method IN {_ONLINE} THEN 'online' ELSE 'in-store' END AS sales_channel,
+       p.category, date_trunc('month', s.date)::DATE AS month,
+       count(DISTINCT s.transaction_id)::BIGINT AS transactions,
+       CAST(sum(s.price * s.quantity) AS DECIMAL(31,2)) AS revenue,
+       count(DISTINCT s.customer_id)::BIGINT AS unique_customers
+FROM core_sales s JOIN core_products p ON s.product_id = p.product_id
+GROUP BY 1, 2, 3
+"""
+
+OMNICHANNEL_CUSTOMERS_SQL = f"""
+WITH f AS (
+  SELECT customer_id, bool_or(payment_method IN {_ONLINE}) AS o, bool_or(payment_method NOT IN {_ONLINE}) AS x
+  FROM core_sales WHERE customer_id IS NOT NULL GROUP BY 1),
+t AS (
+  SELECT CASE WHEN o AND x THEN 'omnichannel' WHEN o THEN 'online-only' WHEN x THEN 'offline-only'
+              ELSE 'unknown' END AS customer_type, count(*) AS k
+  FROM f GROUP BY 1),
+total AS (SELECT sum(k) AS n FROM t)
+SELECT customer_type, k::BIGINT AS customers_count,
+       CAST(((20000 * k + n) // (2 * n)) / 100.0 AS DECIMAL(5,2)) AS percentage
+FROM t, total
+"""
+
+PAYMENT_METHOD_SUMMARY_SQL = """
+SELECT payment_method, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS transactions,
+       CAST(sum(price * quantity) AS DECIMAL(31,2)) AS revenue, count(DISTINCT customer_id)::BIGINT AS unique_customers
+FROM core_sales WHERE payment_method IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CUSTOMER_CHANNEL_TYPE_SQL = f"""
+WITH f AS (
+  SELECT customer_id, bool_or(payment_method IN {_ONLINE}) AS is_online,
+         bool_or(payment_method NOT IN {_ONLINE}) AS is_offline, count(*)::BIGINT AS sales
+  FROM core_sales WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT customer_id, is_online, is_offline,
+       CASE WHEN is_online AND is_offline THEN 'omnichannel' WHEN is_online THEN 'online-only'
+            WHEN is_offline THEN 'offline-only' ELSE 'unknown' END AS customer_type, sales
+FROM f
+"""
+
+CUSTOMER_LIFECYCLE_STATS_SQL = """
+SELECT customer_id, date_trunc('month', min(date))::DATE AS first_month,
+       date_trunc('month', max(date))::DATE AS last_month,
+       count(DISTINCT date_trunc('month', date))::BIGINT AS active_months,
+       count(DISTINCT transaction_id)::BIGINT AS total_orders,
+       CAST(sum(price * quantity) AS DECIMAL(31,2)) AS total_spent
+FROM core_sales WHERE customer_id IS NOT NULL
+GROUP BY 1
+"""

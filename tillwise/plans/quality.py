@@ -207,3 +207,37 @@ def repair_backtest(stand_in: DataFrame) -> DataFrame:
                  F.count_if(exact).cast("long").alias("exact_rows"),
                  F.avg(F.abs(F.col("price") - F.col("true_price")).cast("double")).alias("mean_abs_error")))
 
+
+
+# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+
+STAGING_BACKLOG_SQL = """
+SELECT load_time, count(*)::BIGINT AS rows, count(*) FILTER (WHERE is_processed = false)::BIGINT AS pending,
+       count(*) FILTER (WHERE is_processed)::BIGINT AS processed,
+       count(*) FILTER (WHERE is_processed IS NULL)::BIGINT AS unflagged,
+       min(load_id) AS first_load_id, max(load_id) AS last_load_id
+FROM staged_sales GROUP BY 1
+"""
+
+LOCATION_CHANNEL_MISMATCH_SQL = """
+WITH g AS (
+  SELECT CASE WHEN payment_method IN ('online', 'card', 'digital') THEN 'online' ELSE 'in-store' END AS channel,
+         location, count(*)::BIGINT AS rows
+  FROM staged_sales GROUP BY 1, 2)
+SELECT channel, location, rows,
+       CASE WHEN channel = 'online' AND location = 'In-store' THEN true
+            WHEN channel = 'in-store' AND location = 'Online' THEN true
+            WHEN channel = 'online' AND location = 'Online' THEN false
+            WHEN channel = 'in-store' AND location = 'In-store' THEN false END AS mismatch
+FROM g
+"""
+
+PAYMENT_METHOD_VARIANTS_SQL = """
+WITH g AS (SELECT payment_method, count(*)::BIGINT AS rows FROM core_sales
+           WHERE payment_method IS NOT NULL GROUP BY 1),
+f AS (SELECT *, regexp_replace(regexp_replace(lower(payment_method), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')
+                AS folded FROM g)
+SELECT payment_method, rows, folded, payment_method IN ('online', 'card', 'digital') AS counted_online,
+       folded IN ('online', 'card', 'digital') AS folded_online
+FROM f
+"""

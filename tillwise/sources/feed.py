@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import clear_null_tokens
+from tillwise.functions.columns import NULL_TOKENS, clear_null_tokens
 from tillwise.sources.tables import read_table
 
 # The eleven CSV headers the loader requires, in the original export order.
@@ -129,3 +129,39 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "retail_feed")
     files = read_table(spark, data_dir, "feed_files")
     return audit_deliveries(files, feed)
+
+
+# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+_TOKENS_SQL = ", ".join(_sql_text(t) for t in NULL_TOKENS)
+
+NORMALIZED_FEED_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {src} IN ({_TOKENS_SQL}) THEN NULL ELSE {src} END AS {dst}"
+    for src, dst in FEED_TO_STAGING.items()
+) + ", source_file, source_line FROM retail_feed"
+
+_REQUIRED_SQL = "[" + ", ".join(_sql_text(h) for h in REQUIRED_HEADERS) + "]"
+
+FEED_FILE_AUDIT_SQL = f"""
+WITH f AS (
+  SELECT *, list_transform(string_split(header_line, ','),
+              lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                        THEN x[2:length(x) - 1] ELSE x END) AS names,
+         row_number() OVER (PARTITION BY source_file ORDER BY arrived_at) AS delivery,
+         count(*) OVER (PARTITION BY source_file) AS deliveries
+  FROM feed_files),
+lc AS (SELECT source_file, count(*) AS n FROM retail_feed GROUP BY 1),
+a AS (
+  SELECT f.*, list_sort(list_filter({_REQUIRED_SQL}, lambda x: NOT list_contains(names, x))) AS missing_columns,
+         list_sort(list_distinct(list_filter(names, lambda x: NOT list_contains({_REQUIRED_SQL}, x)))) AS extra_columns
+  FROM f)
+SELECT a.source_file, delivery::INTEGER AS delivery, arrived_at, store_code, missing_columns, extra_columns,
+       CASE WHEN delivery > 1 THEN 'repeated_delivery'
+            WHEN len(missing_columns) > 0 THEN 'rejected_missing_columns' ELSE 'accepted' END AS status,
+       (coalesce(lc.n, 0) // deliveries)::BIGINT AS rows
+FROM a LEFT JOIN lc ON a.source_file = lc.source_file
+"""
