@@ -356,3 +356,70 @@ SELECT t.transaction_id, rows, versions, first_load_id,
        t.transaction_id IN (SELECT transaction_id FROM core_sales) AS in_core
 FROM t
 """
+
+_STAGED_NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+_TYPED_STAGED = rf"""
+  SELECT *,
+         coalesce(regexp_full_match(price, '{_STAGED_NUMBER}'), false) AS p_num,
+         TRY_CAST(price AS DECIMAL(38,18)) AS p_val,
+         coalesce(regexp_full_match(quantity, '{_STAGED_NUMBER}'), false)
+           AND TRY_CAST(quantity AS DECIMAL(38,18)) = floor(TRY_CAST(quantity AS DECIMAL(38,18))) AS q_whole,
+         TRY_CAST(quantity AS DECIMAL(38,18)) AS q_val,
+         CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime(date, '%Y-%m-%d')
+              WHEN regexp_full_match(date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(date, '%m/%d/%Y')
+         END::DATE AS d
+  FROM staged_sales"""
+
+_RULE_FLAGS = """
+  SELECT *,
+         transaction_id IS NULL AS r_txn, date IS NULL AS r_date_missing, date IS NOT NULL AND d IS NULL AS r_date_invalid,
+         price IS NOT NULL AND NOT p_num AS r_price_invalid,
+         p_num AND round(p_val, 2) <= 0 AS r_price_not_positive,
+         p_num AND (p_val IS NULL OR round(p_val, 2) >= 100000000) AS r_price_too_large,
+         quantity IS NOT NULL AND NOT q_whole AS r_qty_invalid,
+         q_whole AND q_val <= 0 AS r_qty_not_positive
+  FROM typed"""
+
+STAGING_CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH typed AS ({_TYPED_STAGED}), f AS ({_RULE_FLAGS})
+SELECT load_id, 'transaction_id_missing' AS rule, CAST(NULL AS VARCHAR) AS raw_value FROM f WHERE r_txn
+UNION ALL SELECT load_id, 'date_missing', NULL FROM f WHERE r_date_missing
+UNION ALL SELECT load_id, 'date_invalid', date FROM f WHERE r_date_invalid
+UNION ALL SELECT load_id, 'price_invalid', price FROM f WHERE r_price_invalid
+UNION ALL SELECT load_id, 'price_not_positive', price FROM f WHERE r_price_not_positive
+UNION ALL SELECT load_id, 'price_too_large', price FROM f WHERE r_price_too_large
+UNION ALL SELECT load_id, 'quantity_invalid', quantity FROM f WHERE r_qty_invalid
+UNION ALL SELECT load_id, 'quantity_not_positive', quantity FROM f WHERE r_qty_not_positive
+"""
+
+STAGING_TO_CORE_FULL_SQL = f"""
+WITH typed AS ({_TYPED_STAGED}), f AS ({_RULE_FLAGS}),
+valid AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY load_id) AS rn FROM f
+  WHERE NOT (r_txn OR r_date_missing OR r_date_invalid OR coalesce(r_price_invalid, false)
+             OR coalesce(r_price_not_positive, false) OR coalesce(r_price_too_large, false)
+             OR coalesce(r_qty_invalid, false) OR coalesce(r_qty_not_positive, false)))
+SELECT load_id AS sale_id, transaction_id, d AS date, product_id,
+       CAST(round(p_val, 2) AS DECIMAL(10,2)) AS price,
+       CASE WHEN q_whole THEN TRY_CAST(q_val AS INTEGER) END AS quantity,
+       nullif(customer_id, '') AS customer_id, nullif(payment_method, '') AS payment_method
+FROM valid WHERE rn = 1
+"""
+
+LEGACY_TYPED_SALES_SQL = r"""
+WITH p AS (
+  SELECT *, regexp_replace(price, '[^0-9.]', '', 'g') AS ps, regexp_replace(quantity, '[^0-9]', '', 'g') AS qs,
+         row_number() OVER (PARTITION BY transaction_id ORDER BY load_id) AS rn
+  FROM staged_sales WHERE is_processed = false AND transaction_id IS NOT NULL)
+SELECT load_id, transaction_id,
+       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(date, '%Y-%m-%d')
+            WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(date, '%m/%d/%Y')
+       END::DATE AS date,
+       product_id,
+       CASE WHEN regexp_full_match(ps, '[0-9]+\.?[0-9]*|\.[0-9]+')
+            THEN TRY_CAST(round(TRY_CAST(ps AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) END AS price,
+       CASE WHEN length(qs) > 0 THEN TRY_CAST(qs AS INTEGER) END AS quantity,
+       nullif(customer_id, '') AS customer_id, nullif(payment_method, '') AS payment_method
+FROM p WHERE rn = 1
+"""

@@ -137,10 +137,10 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-_TOKENS_SQL = ", ".join(_sql_text(t) for t in NULL_TOKENS)
+NULL_TOKENS_SQL = ", ".join(_sql_text(t) for t in NULL_TOKENS)
 
 NORMALIZED_FEED_SQL = "SELECT " + ", ".join(
-    f"CASE WHEN {src} IN ({_TOKENS_SQL}) THEN NULL ELSE {src} END AS {dst}"
+    f"CASE WHEN {src} IN ({NULL_TOKENS_SQL}) THEN NULL ELSE {src} END AS {dst}"
     for src, dst in FEED_TO_STAGING.items()
 ) + ", source_file, source_line FROM retail_feed"
 
