@@ -359,7 +359,7 @@ FROM t
 
 _STAGED_NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
-_TYPED_STAGED = rf"""
+TYPED_STAGED_SQL = rf"""
   SELECT *,
          coalesce(regexp_full_match(price, '{_STAGED_NUMBER}'), false) AS p_num,
          TRY_CAST(price AS DECIMAL(38,18)) AS p_val,
@@ -371,7 +371,7 @@ _TYPED_STAGED = rf"""
          END::DATE AS d
   FROM staged_sales"""
 
-_RULE_FLAGS = """
+RULE_FLAGS_SQL = """
   SELECT *,
          transaction_id IS NULL AS r_txn, date IS NULL AS r_date_missing, date IS NOT NULL AND d IS NULL AS r_date_invalid,
          price IS NOT NULL AND NOT p_num AS r_price_invalid,
@@ -382,7 +382,7 @@ _RULE_FLAGS = """
   FROM typed"""
 
 STAGING_CONSTRAINT_VIOLATIONS_SQL = f"""
-WITH typed AS ({_TYPED_STAGED}), f AS ({_RULE_FLAGS})
+WITH typed AS ({TYPED_STAGED_SQL}), f AS ({RULE_FLAGS_SQL})
 SELECT load_id, 'transaction_id_missing' AS rule, CAST(NULL AS VARCHAR) AS raw_value FROM f WHERE r_txn
 UNION ALL SELECT load_id, 'date_missing', NULL FROM f WHERE r_date_missing
 UNION ALL SELECT load_id, 'date_invalid', date FROM f WHERE r_date_invalid
@@ -394,7 +394,7 @@ UNION ALL SELECT load_id, 'quantity_not_positive', quantity FROM f WHERE r_qty_n
 """
 
 STAGING_TO_CORE_FULL_SQL = f"""
-WITH typed AS ({_TYPED_STAGED}), f AS ({_RULE_FLAGS}),
+WITH typed AS ({TYPED_STAGED_SQL}), f AS ({RULE_FLAGS_SQL}),
 valid AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY load_id) AS rn FROM f
   WHERE NOT (r_txn OR r_date_missing OR r_date_invalid OR coalesce(r_price_invalid, false)

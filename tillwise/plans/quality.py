@@ -20,9 +20,9 @@ from tillwise.functions.columns import (
 )
 from tillwise.operators.ordering import ordered_lag
 from tillwise.operators.rules import is_valid, type_staged
-from tillwise.plans.core import pending, trimmed_products
+from tillwise.plans.core import RULE_FLAGS_SQL, TYPED_STAGED_SQL, pending, trimmed_products
 from tillwise.plans.ingest import numbered_feed_rows
-from tillwise.sources.feed import FEED_VALUE_COLUMNS, audit_deliveries
+from tillwise.sources.feed import FEED_FILE_AUDIT_SQL, FEED_VALUE_COLUMNS, NULL_TOKENS_SQL, audit_deliveries
 from tillwise.sources.tables import read_table
 
 NUMERIC_FEED_FIELDS = ("price_per_unit", "quantity", "total_spent")
@@ -241,3 +241,94 @@ SELECT payment_method, rows, folded, payment_method IN ('online', 'card', 'digit
        folded IN ('online', 'card', 'digital') AS folded_online
 FROM f
 """
+
+
+PRODUCT_SCD2_HISTORY_SQL = """
+WITH r AS (SELECT product_id, trim(category, ' ') AS category, load_id, load_time
+           FROM staged_sales WHERE product_id IS NOT NULL AND category IS NOT NULL),
+l AS (SELECT *, lag(category) OVER (PARTITION BY product_id ORDER BY load_id) AS prev FROM r),
+starts AS (SELECT product_id, load_id AS first_load_id, category, load_time AS valid_from
+           FROM l WHERE prev IS NULL OR prev <> category)
+SELECT product_id, first_load_id, category, valid_from,
+       lead(valid_from) OVER (PARTITION BY product_id ORDER BY first_load_id) AS valid_to,
+       lead(first_load_id) OVER (PARTITION BY product_id ORDER BY first_load_id) IS NULL AS is_current
+FROM starts
+"""
+
+
+def _date_sql(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            f"THEN try_strptime({column}, '%Y-%m-%d') "
+            f"WHEN regexp_full_match({column}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN try_strptime({column}, '%m/%d/%Y') END::DATE")
+
+
+LATE_ARRIVING_ROWS_SQL = f"""
+WITH audit AS ({FEED_FILE_AUDIT_SQL}),
+firsts AS (SELECT source_file, arrived_at FROM audit WHERE delivery = 1),
+lines AS (SELECT DISTINCT ON (source_file, source_line) source_file, source_line, transaction_date FROM retail_feed),
+d AS (SELECT l.source_file, f.arrived_at, {_date_sql('l.transaction_date')} AS sd
+      FROM lines l JOIN firsts f ON l.source_file = f.source_file)
+SELECT source_file, arrived_at, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE sd IS NULL)::BIGINT AS unparsable_dates,
+       count(*) FILTER (WHERE CAST(arrived_at AS DATE) - sd > 30)::BIGINT AS late_rows,
+       CAST(max(CAST(arrived_at AS DATE) - sd) AS INTEGER) AS max_lag_days
+FROM d GROUP BY 1, 2
+"""
+
+
+def _profile_sql(field: str) -> str:
+    token = f"{field} IN ({NULL_TOKENS_SQL})"
+    present = f"({field} IS NOT NULL AND NOT {token})"
+    if field in NUMERIC_FEED_FIELDS:
+        bad = f"{present} AND NOT regexp_full_match({field}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
+    elif field in DATE_FEED_FIELDS:
+        bad = f"{present} AND {_date_sql(field)} IS NULL"
+    else:
+        bad = "false"
+    return (f"SELECT source_file, '{field}' AS field, count(*)::BIGINT AS rows, "
+            f"count(*) FILTER (WHERE {field} IS NULL)::BIGINT AS absent, "
+            f"count(*) FILTER (WHERE {token})::BIGINT AS null_tokens, "
+            f"count(*) FILTER (WHERE {present} AND trim({field}, ' ') <> {field})::BIGINT AS padded, "
+            f"count(*) FILTER (WHERE {bad})::BIGINT AS unparsable FROM retail_feed GROUP BY 1")
+
+
+FEED_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(f) for f in FEED_VALUE_COLUMNS)
+
+FEED_DUPLICATE_TRANSACTIONS_SQL = f"""
+WITH audit AS ({FEED_FILE_AUDIT_SQL}),
+lines AS (
+  SELECT DISTINCT ON (f.source_file, f.source_line) f.*, a.arrived_at
+  FROM retail_feed f JOIN audit a ON f.source_file = a.source_file WHERE a.status = 'accepted'),
+n AS (SELECT *, row_number() OVER (ORDER BY arrived_at, source_file, source_line) AS load_id FROM lines),
+t AS (
+  SELECT {', '.join(f"CASE WHEN {c} IN ({NULL_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}" for c in FEED_VALUE_COLUMNS)},
+         source_file, load_id
+  FROM n),
+k AS (SELECT * FROM t WHERE transaction_id IS NOT NULL),
+v AS (SELECT transaction_id, count(*) AS c, min(load_id) AS first FROM k GROUP BY {', '.join(FEED_VALUE_COLUMNS)}),
+agg AS (SELECT transaction_id, sum(c)::BIGINT AS rows, count(*)::BIGINT AS versions, min(first)::BIGINT AS first_load_id
+        FROM v GROUP BY 1 HAVING sum(c) >= 2),
+files AS (SELECT transaction_id, count(DISTINCT source_file)::BIGINT AS files FROM k GROUP BY 1)
+SELECT agg.transaction_id, rows, versions, files, first_load_id,
+       agg.transaction_id IN (SELECT transaction_id FROM staged_sales WHERE transaction_id IS NOT NULL) AS in_staging
+FROM agg JOIN files ON agg.transaction_id = files.transaction_id
+"""
+
+
+CORE_LOAD_RECONCILIATION_SQL = f"""
+WITH typed AS ({TYPED_STAGED_SQL}), f AS ({RULE_FLAGS_SQL}),
+p AS (
+  SELECT *, NOT (r_txn OR r_date_missing OR r_date_invalid OR coalesce(r_price_invalid, false)
+                 OR coalesce(r_price_not_positive, false) OR coalesce(r_price_too_large, false)
+                 OR coalesce(r_qty_invalid, false) OR coalesce(r_qty_not_positive, false)) AS valid
+  FROM f WHERE is_processed = false),
+fv AS (SELECT transaction_id, min(load_id) AS first FROM p WHERE valid GROUP BY 1),
+x AS (SELECT p.*, fv.first, p.transaction_id IN (SELECT transaction_id FROM core_sales) AS stored
+      FROM p LEFT JOIN fv ON p.transaction_id = fv.transaction_id)
+SELECT load_time, count(*)::BIGINT AS pending, count(*) FILTER (WHERE NOT valid)::BIGINT AS violating,
+       count(*) FILTER (WHERE valid AND stored)::BIGINT AS already_stored,
+       count(*) FILTER (WHERE valid AND NOT stored AND load_id <> first)::BIGINT AS duplicate_in_batch,
+       count(*) FILTER (WHERE valid AND NOT stored AND load_id = first)::BIGINT AS inserted
+FROM x GROUP BY 1
+"""
