@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import date_lit, line_amount, month_start, percent_change, ratio
 from tillwise.operators.median import exact_median
-from tillwise.plans.core import build_fact_full, build_products
+from tillwise.plans.core import (
+    PRODUCT_DIMENSION_BUILD_SQL, STAGING_TO_CORE_FULL_SQL, build_fact_full, build_products,
+)
 from tillwise.plans.marts import DEFAULT_AS_OF, monthly_category_revenue, revenue_sum, with_category
 from tillwise.sources.tables import read_table
 
@@ -411,3 +413,48 @@ SELECT s.sale_id, s.product_id, s.price, m.median_price,
 FROM core_sales s JOIN m ON s.product_id = m.product_id
 WHERE s.price IS NOT NULL AND (s.price < m.median_price * 0.5 OR s.price > m.median_price * 2)
 """
+
+PRODUCT_PRICE_CHANGES_SQL = """
+WITH c AS (SELECT product_id, date, price, count(*) AS n FROM core_sales
+           WHERE product_id IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2, 3),
+d AS (SELECT product_id, date, price AS new_price
+      FROM (SELECT *, row_number() OVER (PARTITION BY product_id, date ORDER BY n DESC, price ASC) AS rn FROM c)
+      WHERE rn = 1),
+l AS (SELECT *, lag(date) OVER (PARTITION BY product_id ORDER BY date) AS previous_date,
+             lag(new_price) OVER (PARTITION BY product_id ORDER BY date) AS old_price FROM d)
+SELECT product_id, date, previous_date, old_price, new_price,
+       CASE WHEN old_price = 0 THEN NULL
+            ELSE CAST(new_price - old_price AS DOUBLE) * 100.0 / CAST(old_price AS DOUBLE) END AS change_pct
+FROM l WHERE previous_date IS NOT NULL AND old_price <> new_price
+"""
+
+CATEGORY_SEASONALITY_INDEX_SQL = f"""
+WITH m AS (SELECT * FROM ({_MCR}) WHERE revenue IS NOT NULL),
+b AS (SELECT category, avg(CAST(revenue AS DOUBLE)) AS base FROM m GROUP BY 1)
+SELECT m.category, CAST(month(m.month) AS INTEGER) AS month_of_year, avg(CAST(m.revenue AS DOUBLE)) AS month_avg,
+       count(*)::BIGINT AS years_seen, avg(CAST(m.revenue AS DOUBLE)) / nullif(max(b.base), 0) AS season_index
+FROM m JOIN b ON m.category = b.category GROUP BY 1, 2
+"""
+
+_DISCOUNT_FACT = (
+    STAGING_TO_CORE_FULL_SQL.replace("nullif(payment_method, '') AS payment_method",
+                                     "nullif(payment_method, '') AS payment_method, discount"))
+
+DISCOUNT_EFFECTIVENESS_SQL = f"""
+WITH fact AS ({_DISCOUNT_FACT}), prod AS ({PRODUCT_DIMENSION_BUILD_SQL})
+SELECT CASE WHEN f.discount = 'True' THEN true WHEN f.discount = 'False' THEN false END AS discount_applied,
+       p.category, date_trunc('month', f.date)::DATE AS month, count(*)::BIGINT AS transactions,
+       CAST(sum(f.price * f.quantity) AS DECIMAL(31,2)) AS revenue,
+       CAST(sum(f.price * f.quantity) AS DOUBLE) / count(*) AS avg_check,
+       count(DISTINCT f.customer_id)::BIGINT AS unique_customers
+FROM fact f JOIN prod p ON f.product_id = p.product_id GROUP BY 1, 2, 3
+"""
+
+PAYMENT_DISCOUNT_MIX_SQL = f"""
+WITH fact AS ({_DISCOUNT_FACT})
+SELECT payment_method, date_trunc('month', date)::DATE AS month,
+       CASE WHEN discount = 'True' THEN true WHEN discount = 'False' THEN false END AS discount_applied,
+       count(*)::BIGINT AS transactions, CAST(sum(price * quantity) AS DECIMAL(31,2)) AS revenue,
+       count(DISTINCT customer_id)::BIGINT AS unique_customers
+FROM fact WHERE payment_method IS NOT NULL GROUP BY 1, 2, 3
+"""
