@@ -1,4 +1,4 @@
-"""The seven marts and their companions against DuckDB reference SQL."""
+"""The seven marts and their companions against DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_mart_matches_reference_sql(spark, request, which, query, sql):
+def test_mart_matches_expected_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), duck(data_dir), sql)

@@ -1,4 +1,4 @@
-"""Price changes, seasonality and the discount reports against DuckDB reference SQL."""
+"""Price changes, seasonality and the discount reports against DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
@@ -17,6 +17,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_expected_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), duck(data_dir), sql)

@@ -14,9 +14,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text values that mean "missing" in the raw feed: the six tokens the original
-# loader listed explicitly plus the thirteen its CSV reader treats as missing
-# by default.  Matching is exact: case-sensitive and untrimmed.
+# Text values that mean "missing" in the raw feed: six explicit tokens plus the
+# thirteen that common CSV readers treat as missing by default.  Matching is
+# exact: case-sensitive and untrimmed.
 NULL_TOKENS: tuple[str, ...] = (
     "", "NULL", "N/A", "NaN", "nan", "None",
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",

@@ -90,13 +90,13 @@ def fact_projection(typed: DataFrame, sale_id: Column, keep: tuple[str, ...] = (
 
 
 def legacy_price(c: Column) -> Column:
-    """The original loader's price: keep digits and '.', read, round half-up to cents."""
+    """The legacy loader's price: keep digits and '.', read, round half-up to cents."""
     stripped = F.regexp_replace(c, r"[^0-9.]", "")
     readable = stripped.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$")
     return F.when(readable, F.round(stripped.try_cast("decimal(38,18)"), 2).try_cast(MONEY))
 
 
 def legacy_quantity(c: Column) -> Column:
-    """The original loader's quantity: delete every non-digit and read an integer ('4.0' is 40)."""
+    """The legacy loader's quantity: delete every non-digit and read an integer ('4.0' is 40)."""
     stripped = F.regexp_replace(c, r"[^0-9]", "")
     return F.when(F.length(stripped) > 0, stripped.try_cast("int"))

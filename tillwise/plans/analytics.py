@@ -290,7 +290,7 @@ def payment_discount_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+# ---- expected-result SQL (DuckDB, over the tables as views under their names) ---------------------
 
 _MCR = """
   SELECT p.category, date_trunc('month', s.date)::DATE AS month,

@@ -250,7 +250,7 @@ def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending rows typed the way the original loader did, for reconciling legacy figures."""
+    """Pending rows typed the way the legacy loader did, for reconciling legacy figures."""
     staged = pending(read_table(spark, data_dir, "staged_sales")).where(F.col("transaction_id").isNotNull())
     first = first_per_key(staged, ["transaction_id"], ["load_id"])
     return first.select(
@@ -312,7 +312,7 @@ def feed_to_marts(spark: SparkSession, data_dir: str, root: str | None = None) -
                         read_table(spark, data_dir, "feed_files"), root)
 
 
-# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+# ---- expected-result SQL (DuckDB, over the tables as views under their names) ---------------------
 
 STAGING_MARK_PROCESSED_SQL = """
 SELECT load_id, transaction_id, CASE WHEN is_processed = false THEN true ELSE is_processed END AS is_processed

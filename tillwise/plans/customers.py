@@ -178,7 +178,7 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+# ---- expected-result SQL (DuckDB, over the tables as views under their names) ---------------------
 
 CUSTOMER_LIFETIME_VALUE_SQL = """
 WITH t AS (

@@ -255,7 +255,7 @@ def customer_lifecycle_stats_query(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+# ---- expected-result SQL (DuckDB, over the tables as views under their names) ---------------------
 
 _ONLINE = "('online', 'card', 'digital')"
 

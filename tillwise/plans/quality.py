@@ -209,7 +209,7 @@ def repair_backtest(stand_in: DataFrame) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+# ---- expected-result SQL (DuckDB, over the tables as views under their names) ---------------------
 
 STAGING_BACKLOG_SQL = """
 SELECT load_time, count(*)::BIGINT AS rows, count(*) FILTER (WHERE is_processed = false)::BIGINT AS pending,

@@ -131,7 +131,7 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_deliveries(files, feed)
 
 
-# ---- reference SQL (DuckDB, over the tables as views under their names) ---------------------
+# ---- expected-result SQL (DuckDB, over the tables as views under their names) ---------------------
 
 def _sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
