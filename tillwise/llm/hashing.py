@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -119,13 +120,11 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = 4 <<
     It bounds what a task holds at a time, however long the texts are.
     """
     for batch in batches:
-        sizes = np.array([0 if n is None else n for n in pa.compute.binary_length(batch.column(text)).to_pylist()],
-                         dtype=np.int64)
         start, held = 0, 0
-        for i, n in enumerate(sizes):
-            if held and held + n > most_bytes:
+        for i, n in enumerate(pc.binary_length(batch.column(text)).to_pylist()):
+            if held and held + (n or 0) > most_bytes:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
-            held += int(n)
+            held += n or 0
         if batch.num_rows > start:
             yield batch.slice(start)

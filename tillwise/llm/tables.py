@@ -6,6 +6,8 @@ table is read as it is stored; only the columns that a query uses leave the scan
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.store import shared_root
@@ -23,3 +25,8 @@ def settled(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path for new files, in the folder that all executors share."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
