@@ -2,7 +2,7 @@
 
 Documents are range-partitioned by id, so files follow each other in ascending
 ``doc_id`` order, and each task writes its documents as segments.  A segment
-holds some million ids in patched frame-of-reference blocks: the block's minimum
+holds up to some million ids in patched frame-of-reference blocks: the block's minimum
 is subtracted, what remains is packed at a width that fits most of its ids, and
 the high bits of the few larger ones stand in an exception list.  The start of
 every block is indexed.  Spark writes and commits the segments as rows of Parquet
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -24,15 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import tables
-from tillwise.llm.hashing import slices
+from tillwise.llm.hashing import byte_hash, joined_bytes, slices
 
 BLOCK = 256
 #: Of a block's ids, at least this share fits into its packed width.
 FITTING = 0.9
-#: A segment is closed once it holds this many ids; a longer document is not cut.
-SEGMENT_IDS = 1 << 20
-#: How byte-level vocabularies write the space.
-SPACE_LETTER = "\u0120"
+#: A segment holds documents with this many bytes of text at most, or a single longer one.
+SEGMENT_BYTES = 4 << 20
+#: How byte-level vocabularies write the space and the line feed.
+SPACE_LETTERS = {b" ": "\u0120", b"\n": "\u010a"}
 SEGMENT_SCHEMA = ("part int, first_token long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
                   "minima binary, widths binary, block_starts binary, packed binary, "
                   "exception_counts binary, exception_places binary, exception_values binary")
@@ -100,56 +99,78 @@ def unpack(segment: dict[str, bytes], n: int) -> np.ndarray:
 
 
 class WordwiseEncoder:
-    """Encodes texts word by word, remembering the ids of words it has met.
+    """Encodes many texts at once, each different word only once.
 
     It gives the ids that the tokenizer gives for the whole text, for tokenizers
-    that split texts before each space that stands between two other characters
-    and encode the pieces one by one, as byte-level BPE does.  Texts with any other
-    arrangement of spaces are cut only at such places.
+    that encode words one by one, each with the space before it, as byte-level BPE
+    does.  Texts are cut only where such a tokenizer always cuts: before single
+    spaces and line feeds between other characters, and before punctuation that ends
+    a word.  The ids of pieces are remembered for the next texts.
     """
 
-    MOST_WORDS = 400_000
+    MOST_WORDS = 500_000
+    #: Bytes after which, and before which, a space may belong to a run of white space.
+    #: Behind 0xC3 the same bytes end a letter.
+    _AFTER = np.isin(np.arange(256), [*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+    _BEFORE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+    _LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    _PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._cuts = re.compile(r"(?<=\S) (?=\S)")
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        self._begins_with_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self._begins_with_space[[i for token, i in vocabulary.items() if token[0] == SPACE_LETTER]] = True
-
-    def _text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words, each with a space before it; they are encoded many in one text."""
-        texts = [" " + " ".join(words[i:i + 100]) for i in range(0, len(words), 100)]
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32)
-        starts = (np.flatnonzero(self._begins_with_space[ids]) * 4).tolist()
-        data = ids.tobytes()
-        self._known.update(zip(words, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+        self._begins = {}
+        for space, letter in SPACE_LETTERS.items():
+            self._begins[space] = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self._begins[space][[i for token, i in vocabulary.items() if token[0] == letter]] = True
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Remember the ids of pieces of text.  Those with one space, at their start, are encoded many in one text."""
+        for space, begins in self._begins.items():
+            words = [p for p in pieces if p.rfind(space) == 0 and p[1:2].isalnum()]
+            texts = [b"".join(words[i:i + 100]).decode() for i in range(0, len(words), 100)]
+            ids = np.fromiter(chain.from_iterable(self._encoded(texts)), dtype=np.uint32)
+            starts = (np.flatnonzero(begins[ids]) * 4).tolist()
+            data = ids.tobytes()
+            self._known.update(zip(words, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])), strict=True))
+        others = [p for p in pieces if p not in self._known]
+        self._known.update(zip(others, (np.array(i, dtype=np.uint32).tobytes() for i in self._encoded([p.decode() for p in others]))))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many belong to each."""
+        data, text_starts = joined_bytes(texts, b"")
+        cut = np.zeros(len(data), dtype=bool)
+        if len(data) > 3:
+            here, before, after = data[2:-1], data[1:-2], data[3:]
+            open_end = self._AFTER[before] & ((before < 0x80) | (data[:-3] != 0xC3))
+            cut[2:-1] = (here == 0x20) & ~open_end & ~self._BEFORE[after]
+            cut[2:-1] |= (here == 0x0A) & self._LETTER[after] & (before > 0x20) & (before < 0x7F)
+            cut[2:-1] |= self._PUNCTUATION[here] & self._LETTER[before]
+        cut[text_starts[:-1][np.diff(text_starts) > 0]] = True
+        starts = np.flatnonzero(cut)
+        if not len(starts):
+            return np.zeros(0, dtype=np.uint32), np.zeros(len(text_starts) - 1, dtype=np.int64)
+        ends = np.append(starts[1:], len(data))
+        _, example, which = np.unique(byte_hash(data).stretches(starts, ends), return_index=True, return_inverse=True)
+        whole = data.tobytes()
+        pieces = [whole[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist())]
         if len(self._known) > self.MOST_WORDS:
             self._known.clear()
-        known = self._known
-        split = [text.split(" ") for text in texts]
-        new = [w for w in set(chain.from_iterable(words[1:] for words in split)).difference(known)
-               if w and not w[0].isspace() and not w[-1].isspace()]
-        self._learn(new)
-        out = []
-        for text, words in zip(texts, split):
-            ids = list(map(known.get, words[1:]))
-            if None in ids or words[0][-1:].isspace() or not words[0]:
-                words = self._cuts.split(text)
-                ids = [known.get(w) or self._text(" " + w) for w in words[1:]]
-            out.append(b"".join([self._text(words[0]), *ids]))
-        return out
+        self._learn([p for p in pieces if p not in self._known])
+        found = [self._known[p] for p in pieces]
+        ids = np.frombuffer(b"".join(found), dtype=np.uint32)
+        sizes = np.fromiter(map(len, found), dtype=np.int64) // 4
+        offsets, lengths = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        done = np.concatenate([[0], np.cumsum(lengths)])
+        ids = ids[np.repeat(offsets - done[:-1], lengths) + np.arange(done[-1])]
+        return ids, np.diff(done[np.searchsorted(starts, text_starts)])
 
 
 @functools.lru_cache(maxsize=2)
@@ -164,28 +185,16 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
     byte-level BPE.  ``end_id`` follows each document.  A null text counts as empty,
     and documents with equal or null ids all stay (nulls first).  ``path`` must not exist.
     """
-    end = np.array([end_id], dtype=np.uint32).tobytes()
-
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
-        part, done, doc_ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
-
-        def segment() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), dtype=np.uint32)
-            row = {"part": part, "first_token": done, "n_tokens": len(ids), "doc_ids": doc_ids,
-                   "doc_lengths": [len(x) // 4 for x in held], **pack(ids)}
-            return pa.RecordBatch.from_pylist([row], schema=schema)
-
-        for batch in slices(batches, "text"):
-            doc_ids += batch.column("doc_id").to_pylist()
-            new = [x + end for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
-            held += new
-            size += sum(map(len, new)) // 4
-            if size >= SEGMENT_IDS:
-                yield segment()
-                done, doc_ids, held, size = done + size, [], [], 0
-        if held:
-            yield segment()
+        part, done = TaskContext.get().partitionId(), 0
+        for batch in slices(batches, "text", SEGMENT_BYTES):
+            ids, lengths = encoder.encode(batch.column("text"))
+            ids = np.insert(ids, np.cumsum(lengths), end_id).astype(np.uint32)
+            row = {"part": part, "first_token": done, "n_tokens": len(ids), "doc_ids": batch.column("doc_id").to_pylist(),
+                   "doc_lengths": (lengths + 1).tolist(), **pack(ids)}
+            yield pa.RecordBatch.from_pylist([row], schema=schema)
+            done += len(ids)
 
     longs = pa.list_(pa.int64())
     schema = pa.schema([("part", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", longs),
