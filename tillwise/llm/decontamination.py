@@ -111,7 +111,7 @@ def _documents_with(documents: DataFrame, portion: Portion) -> tuple[np.ndarray,
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"seed": np.append(seen, -1), "n": np.append(found[seen], rows)})
 
-    counts = dict(documents.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect())
+    counts = dict(documents.select(F.lower("text").alias("text")).mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect())
     total = counts.pop(-1, 0)
     found = np.zeros(len(portion.seeds), dtype=np.int64)
     found[list(counts)] = list(counts.values())
@@ -148,7 +148,7 @@ def _matches(documents: DataFrame, portion: Portion) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(t)), pa.array(portion.ids[i]), pa.array(score)],
                                                  ["doc_id", "item_id", "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(match, "doc_id long, item_id long, score double")
+    return documents.select("doc_id", F.lower("text").alias("text")).mapInArrow(match, "doc_id long, item_id long, score double")
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     Items of fewer than three words, and rows without ``item_id``, take no part.  Repeated rows
     are reported for each.
     """
-    sized = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
+    sized = benchmark.where("item_id is not null and text is not null").select("item_id", F.lower("text").alias("text"))
     words = sized.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     portions = 1 + words // PORTION_WORDS
     found = None

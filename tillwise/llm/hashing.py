@@ -22,7 +22,7 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=n
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
-_LOOSE = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 0x20 for b in range(128)] + [*range(128, 256)], dtype=np.uint8)
+_LOOSE = np.array([b if chr(b).isalnum() else 0x20 for b in range(128)] + [*range(128, 256)], dtype=np.uint8)
 
 _powers = {}
 
@@ -78,7 +78,7 @@ class Words:
     ``data`` holds the texts' bytes with a space after each text.  ``starts``
     and ``ends`` delimit the words in it, ``hashes`` identifies them, and the
     words of text ``i`` are those from ``first[i]`` to ``first[i + 1]``.  With
-    ``loose``, ASCII capitals count as small letters and ASCII punctuation as space.
+    ``loose``, ASCII punctuation counts as space.
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, loose: bool = False) -> None:
