@@ -111,19 +111,27 @@ class ByteNetwork:
         return [filters, slope.sum(axis=0), error @ features, error.sum(keepdims=True)]
 
 
-def fit(texts: list[bytes], labels: list[int], rounds: int = 12, batch: int = 32, rate: float = 0.01) -> ByteNetwork:
+def _some_part(text: bytes, random: np.random.Generator) -> bytes:
+    """Half the time the whole text, else a random part of it, so that length alone tells nothing."""
+    if len(text) < 32 or random.random() < 0.5:
+        return text
+    length = int(random.integers(16, len(text)))
+    start = int(random.integers(0, len(text) - length + 1))
+    return text[start:start + length]
+
+
+def fit(texts: list[bytes], labels: list[int], steps: int = 1000, batch: int = 32, rate: float = 0.01) -> ByteNetwork:
     """Fit a network by Adam.  Both classes weigh the same, however rare one is."""
     network, random = ByteNetwork.untrained(), np.random.default_rng(5)
     y = np.array(labels, dtype=np.float64)
     importance = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
     values = [network.filters, network.bias, network.weights, network.offset]
     slope_means, square_means, step = [np.zeros(v.shape) for v in values], [np.zeros(v.shape) for v in values], 0
-    steps = rounds * -(-len(texts) // batch)
-    for _ in range(rounds):
+    while texts and step < steps:
         order = random.permutation(len(texts))
-        for start in range(0, len(texts), batch):
+        for start in range(0, min(len(texts), (steps - step) * batch), batch):
             some, step = order[start:start + batch], step + 1
-            slopes = network.gradients([texts[i] for i in some], y[some], importance[some])
+            slopes = network.gradients([_some_part(texts[i], random) for i in some], y[some], importance[some])
             for value, slope, m, s in zip(values, slopes, slope_means, square_means):
                 m += 0.1 * (slope - m)
                 s += 0.001 * (slope**2 - s)
@@ -155,18 +163,19 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ByteNetwork:
     return fit([row["text"].encode() for row in sample], [row["quality"] for row in sample])
 
 
-def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``documents`` with ``score``, the probability that the whole text is good.
+def score_quality(documents: DataFrame, network: ByteNetwork, name: str = "score") -> DataFrame:
+    """``documents`` with a column ``name``, the probability that the whole text is good.
 
-    Null and empty texts are scored as well, as texts without any content.
+    A column that already has this name is replaced.  Null and empty texts are
+    scored as well, as texts without any content.
     """
-    columns = [F.col(c) for c in documents.columns if c != "score"]
-    schema = documents.select(*columns, F.lit(0.0).alias("score")).schema
+    columns = [F.col(c) for c in documents.columns if c != name]
+    schema = documents.select(*columns, F.lit(0.0).alias(name)).schema
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
-            yield batch.append_column("score", pa.array(network.scores(texts), pa.float64()))
+            yield batch.append_column(name, pa.array(network.scores(texts), pa.float64()))
 
     return documents.select(*columns).mapInArrow(scored, schema)
 

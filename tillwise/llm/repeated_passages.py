@@ -13,14 +13,13 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import tables
 from tillwise.llm.anchors import spans
 from tillwise.llm.hashing import RollingHash, Words, slices, within_texts
-from tillwise.llm.repeated_spans import OPEN, REPEATED, covered, mark_spans, marks_of, numbers
+from tillwise.llm.repeated_spans import OPEN, REPEATED, covered, flat, mark_spans, marks_of, numbers
 
 WINDOW, GRAM = 35, 12
 
@@ -35,7 +34,7 @@ def _word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 def _open_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash and place of each window that may have an equal under the same anchor."""
     for batch in slices(batches, "text"):
-        row, first, count, flags = marks_of(batch)
+        row, first, count, flags = marks_of(batch, "open", "late")
         some = flags & OPEN > 0
         row, first, count = row[some], first[some], count[some]
         words = Words(batch.column("text"))
@@ -48,11 +47,11 @@ def _open_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        row, first, count, flags = marks_of(batch)
-        single = batch.column("starts")
+        row, first, count, flags = marks_of(batch, "marks", "open", "late")
+        single_row, single = flat(batch, "starts")
         again = flags & REPEATED > 0
-        row = np.concatenate([row[again], pc.list_parent_indices(single).to_numpy()])
-        start = np.concatenate([first[again], pc.list_flatten(single).to_numpy()])
+        row = np.concatenate([row[again], single_row])
+        start = np.concatenate([first[again], single])
         length = np.append(count[again] - 1, np.zeros(len(start) - again.sum(), dtype=np.int64)) + WINDOW
         order = np.argsort(row, kind="stable")
         cuts = np.searchsorted(row[order], np.arange(batch.num_rows + 1))

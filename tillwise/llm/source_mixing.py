@@ -81,14 +81,15 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, size: Co
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
 
+    # Whole rows travel as one column, so that their columns may have any names.
     key = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
-    drawn = documents.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-    drawn = drawn.withColumn("_draw", uniform(F.lit(seed), key))
-    copies = F.col("_low") + F.size(F.filter("_table", lambda p: p < F.col("_draw")))
-    copied = drawn.withColumn("_copies", copies).where("_copies > 0").select(
-        *documents.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    order = F.xxhash64(F.lit(seed + 1), key, F.col("_copy"))
-    return copied.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), "source", key.alias("key"), uniform(F.lit(seed), key).alias("draw"))
+    drawn = rows.join(rates, F.col("source").eqNullSafe(F.col("_source")))
+    copies = F.col("_low") + F.size(F.filter("_table", lambda p: p < F.col("draw")))
+    copied = drawn.withColumn("copies", copies).where("copies > 0").select(
+        "row", "key", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    ordered = copied.select("row", F.xxhash64(F.lit(seed + 1), "key", "copy").alias("order"))
+    return ordered.repartition("order").sortWithinPartitions("order").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
