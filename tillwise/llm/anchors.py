@@ -20,15 +20,15 @@ from tillwise.llm.hashing import RollingHash, mix
 _PLACE_BITS = np.uint64(28)
 
 
-def spans(values: RollingHash, inside: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The spans of an array: hash of the anchor, hash of the whole span, first window and number of windows.
+def spans(values: RollingHash, inside: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, ...]:
+    """The spans of an array: hash of the anchor, hash of the whole span, first window, number of windows, and place of the anchor.
 
     ``inside`` tells for each window of ``width`` whether it lies within one text.
     The array may hold 2**28 values.
     """
     starts = np.flatnonzero(inside)
     if not len(starts):
-        return tuple(np.zeros(0, dtype=kind) for kind in (np.uint64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, dtype=kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     grams = values.windows(gram)
     least = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
     reach, wanted = 1, width - gram + 1
@@ -41,4 +41,4 @@ def spans(values: RollingHash, inside: np.ndarray, width: int, gram: int) -> tup
     first, anchor = starts[new], anchor[new]
     count = np.diff(np.append(new, len(starts)))
     whole = values.stretches(first, first + count - 1 + width)
-    return grams[anchor], mix(whole + (anchor - first).astype(np.uint64)), first, count
+    return grams[anchor], mix(whole + (anchor - first).astype(np.uint64)), first, count, anchor

@@ -26,7 +26,7 @@ WINDOW, GRAM = 35, 12
 
 def _word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     words = Words(texts)
-    anchor, whole, first, count = spans(RollingHash(words.hashes), within_texts(words.first, WINDOW), WINDOW, GRAM)
+    anchor, whole, first, count, _ = spans(RollingHash(words.hashes), within_texts(words.first, WINDOW), WINDOW, GRAM)
     text = np.searchsorted(words.first, first, side="right") - 1
     return text, anchor, whole, first - words.first[text], count
 
