@@ -28,12 +28,12 @@ ONLINE_METHODS: tuple[str, ...] = ("online", "card", "digital")
 
 # A number in the feed: optional sign, digits, optional point with fraction,
 # optional exponent.  Anything else ('$7.00', '7,50', '3 pcs', 'free') is not.
-FEED_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+FEED_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A number in staged text: as above but the only sign allowed is a minus.
-STAGED_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+STAGED_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Accepted date shapes: y-M-d and M/d/y with a four-digit year.
-YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Wide decimal used while parsing so that rounding happens exactly once.
 PARSE_DECIMAL = "decimal(38,18)"
@@ -61,16 +61,11 @@ def is_number(c: Column | str, pattern: str = FEED_NUMBER_PATTERN) -> Column:
 
 
 def parse_number(c: Column | str, pattern: str = FEED_NUMBER_PATTERN) -> Column:
-    """The exact decimal value of a numeric text, NULL for anything else."""
+    """The exact decimal value of a numeric text, NULL for anything else and for numbers of more than 20 digits."""
     c = _col(c)
     return F.when(is_number(c, pattern), c.try_cast(PARSE_DECIMAL))
 
 
-def round_half_up(c: Column, scale: int, to_type: str) -> Column:
-    """Round a decimal half away from zero and fit it into ``to_type`` (NULL on overflow)."""
-    return F.round(c, scale).try_cast(to_type)
-
-
 def parse_date(c: Column | str) -> Column:
     """A real calendar day written as y-M-d or M/d/y (4-digit year), else NULL."""
     c = _col(c)

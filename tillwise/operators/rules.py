@@ -41,17 +41,21 @@ def type_staged(df: DataFrame) -> DataFrame:
     price_is_num = is_number(price, STAGED_NUMBER_PATTERN)
     price_cents = F.round(price_num, 2)
     qty_num = parse_number(qty, STAGED_NUMBER_PATTERN)
-    qty_whole = qty_num.isNotNull() & (qty_num == F.floor(qty_num))
+    qty_is_num = is_number(qty, STAGED_NUMBER_PATTERN)
+    # Beyond 20 digits the decimal is NULL; the sign and the fraction then come from the text.
+    price_sign = F.coalesce(price_cents.cast("double"), price.try_cast("double"))
+    qty_sign = F.coalesce(qty_num.cast("double"), qty.try_cast("double"))
+    qty_whole = qty_is_num & F.coalesce(qty_num == F.floor(qty_num), ~qty.rlike(r"^[^eE.]*\.[0-9]*[1-9][0-9]*\z"))
     parsed_date = parse_date(date)
     checks = [
         _violation("transaction_id_missing", txn.isNull(), None),
         _violation("date_missing", date.isNull(), None),
         _violation("date_invalid", date.isNotNull() & parsed_date.isNull(), date),
         _violation("price_invalid", price.isNotNull() & ~price_is_num, price),
-        _violation("price_not_positive", price_is_num & (price_cents <= 0), price),
-        _violation("price_too_large", price_is_num & (price_num.isNull() | (price_cents >= PRICE_LIMIT)), price),
+        _violation("price_not_positive", price_is_num & (price_sign <= 0), price),
+        _violation("price_too_large", price_is_num & (price_sign >= PRICE_LIMIT), price),
         _violation("quantity_invalid", qty.isNotNull() & ~qty_whole, qty),
-        _violation("quantity_not_positive", qty_whole & (qty_num <= 0), qty),
+        _violation("quantity_not_positive", qty_whole & (qty_sign <= 0), qty),
     ]
     return (
         df.withColumn("t_date", parsed_date)

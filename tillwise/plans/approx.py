@@ -79,17 +79,18 @@ def stratified_sales_sample(spark: SparkSession, data_dir: str, rate: float = 0.
 
     Each sale is kept when a seeded hash of its sale id, read as a number in
     [0, 1), falls below ``rate``; the draw is independent in every stratum and
-    identical on every run and partitioning.  ``stratum_rows`` and ``weight``
+    identical on every run and partitioning.  The sale with the lowest number of a
+    stratum is always kept, so that small strata are present.  ``stratum_rows`` and ``weight``
     (stratum rows per sampled row) come from partial counts per stratum, so
     estimates from the sample can be scaled back to totals.
     """
     sales, products = _core(spark, data_dir)
     u = (F.abs(F.xxhash64(F.col("sale_id"), F.lit(seed))) % F.lit(1_000_000)) / F.lit(1_000_000.0)
-    rows = with_category(sales, products).withColumn("month", month_start("date"))
-    picked = rows.where(u < F.lit(rate))
-    strata = rows.groupBy("category", "month").agg(F.count(F.lit(1)).alias("stratum_rows"))
-    drawn = picked.groupBy("category", "month").agg(F.count(F.lit(1)).alias("_sampled"))
-    return (picked.join(strata, ["category", "month"]).join(drawn, ["category", "month"])
+    rows = with_category(sales, products).withColumns({"month": month_start("date"), "_draw": F.struct(u.alias("u"), "sale_id")})
+    low = F.col("_draw.u") < F.lit(rate)
+    strata = rows.groupBy("category", "month").agg(
+        F.count(F.lit(1)).alias("stratum_rows"), F.min("_draw").alias("_first"), F.greatest(F.count_if(low), F.lit(1)).alias("_sampled"))
+    return (rows.join(strata, ["category", "month"]).where(low | (F.col("_draw") == F.col("_first")))
             .select("category", "month", "sale_id", "transaction_id", "date", "product_id", "price",
                     "quantity", "customer_id", "payment_method",
                     F.col("stratum_rows").cast("long"),

@@ -27,7 +27,7 @@ from tillwise.operators.rules import (
     FACT_COLUMNS, fact_projection, is_valid, legacy_price, legacy_quantity, type_staged,
     violation_rows,
 )
-from tillwise.plans.marts import DEFAULT_AS_OF, MART_NAMES, all_marts
+from tillwise.plans.marts import DEFAULT_AS_OF, MART_NAMES, mart_builders
 from tillwise.sources.store import Run
 from tillwise.sources.tables import STAGED_SALES, read_table
 
@@ -126,24 +126,19 @@ def max_sale_id(sales: DataFrame) -> int:
 
 
 def _write_marts(run: Run, sales: DataFrame, products: DataFrame, as_of) -> list[tuple[str, int, str]]:
-    """Write every mart, trying all of them; returns (mart, rows, status)."""
-    outcomes = []
-    for name, mart in all_marts(sales, products, as_of).items():
+    """Write every mart, trying all of them even if some fail; returns (mart, rows, status)."""
+    outcomes, errors = [], {}
+    for name, build in mart_builders(sales, products, as_of).items():
         try:
-            stored = run.write(mart, name)
-            outcomes.append((name, stored.count(), "ok"))
-        except Exception:  # every mart is attempted; the failure is reported below
-            outcomes.append((name, 0, "failed"))
+            outcomes.append((name, run.write(build(), name).count(), "ok"))
+        except Exception as error:
+            errors[name] = error
+    if errors:
+        told = "; ".join(f"{name}: {error}" for name, error in errors.items())
+        raise RuntimeError(f"mart refresh failed, run {run.run_id} not published: {told}") from next(iter(errors.values()))
     return outcomes
 
 
-def _publish_or_fail(run: Run, outcomes: list[tuple[str, int, str]]) -> None:
-    failed = [name for name, _, status in outcomes if status != "ok"]
-    if failed:
-        raise RuntimeError(f"mart refresh failed for {failed}; run {run.run_id} not published")
-    run.publish()
-
-
 def load_core_full(spark: SparkSession, staged: DataFrame, root: str | None = None,
                    run_time: _dt.datetime = DEFAULT_RUN_TIME, as_of=DEFAULT_AS_OF) -> Run:
     """Rebuild dimension and fact from all staged rows, then the marts; publish all together."""
@@ -153,7 +148,8 @@ def load_core_full(spark: SparkSession, staged: DataFrame, root: str | None = No
     sales = run.write(fact, "sales")
     run.write(quarantine, "quarantine")
     run.write(mark_processed(staged), "staging")
-    _publish_or_fail(run, _write_marts(run, sales, products, as_of))
+    _write_marts(run, sales, products, as_of)
+    run.publish()
     return run
 
 
@@ -168,7 +164,8 @@ def load_core_incremental(spark: SparkSession, staged: DataFrame, stored_sales:
     sales = run.write(stored_sales.select(*FACT_COLUMNS).unionByName(rows), "sales")
     run.write(quarantine, "quarantine")
     run.write(mark_processed(staged), "staging")
-    _publish_or_fail(run, _write_marts(run, sales, products, as_of))
+    _write_marts(run, sales, products, as_of)
+    run.publish()
     return run
 
 
@@ -272,7 +269,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, root: str | None = None,
     sales, products = read_table(spark, data_dir, "core_sales"), read_table(spark, data_dir, "core_products")
     run = Run.start(spark, root, "marts")
     outcomes = _write_marts(run, sales, products, as_of)
-    _publish_or_fail(run, outcomes)
+    run.publish()
     return spark.createDataFrame(outcomes, "mart string, rows bigint, status string")
 
 

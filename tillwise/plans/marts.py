@@ -20,6 +20,7 @@ NULL revenue.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,17 +185,17 @@ def payment_method_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-def all_marts(sales: DataFrame, products: DataFrame,
-              as_of: _dt.date | str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The seven marts, keyed by name, in refresh order."""
+def mart_builders(sales: DataFrame, products: DataFrame,
+                  as_of: _dt.date | str = DEFAULT_AS_OF) -> dict[str, Callable[[], DataFrame]]:
+    """For each of the seven marts, in refresh order, a function that builds it."""
     return {
-        "monthly_category_revenue": monthly_category_revenue(sales, products),
-        "monthly_average_check": monthly_average_check(sales, products),
-        "cohort_retention": cohort_retention(sales, as_of),
-        "customer_category_activity": customer_category_activity(sales, products),
-        "sales_channel_summary": sales_channel_summary(sales, products),
-        "omnichannel_customers": omnichannel_customers(sales),
-        "payment_method_summary": payment_method_summary(sales),
+        "monthly_category_revenue": lambda: monthly_category_revenue(sales, products),
+        "monthly_average_check": lambda: monthly_average_check(sales, products),
+        "cohort_retention": lambda: cohort_retention(sales, as_of),
+        "customer_category_activity": lambda: customer_category_activity(sales, products),
+        "sales_channel_summary": lambda: sales_channel_summary(sales, products),
+        "omnichannel_customers": lambda: omnichannel_customers(sales),
+        "payment_method_summary": lambda: payment_method_summary(sales),
     }
 
 

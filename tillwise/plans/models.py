@@ -1,9 +1,9 @@
 """Learned and mined reports: customer segments, churn scores, demand forecast, co-purchases.
 
 All training runs on Spark: features are grouped aggregations over the
-fact, and the models are Spark ML estimators (k-means, logistic regression)
-or the distributed FP-growth miner, so nothing is collected to the driver
-except model parameters (five centres, a handful of coefficients).
+fact, and the models are Spark ML estimators (k-means, logistic regression),
+so nothing is collected to the driver except model parameters (five centres, a
+handful of coefficients).
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ import datetime as _dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import as_date
@@ -25,6 +24,8 @@ from tillwise.sources.store import shared_root
 from tillwise.sources.tables import read_table
 
 FEATURES = ("f_recency", "f_frequency", "f_monetary")
+#: k-means always settles; needing more rounds than this is treated as an error.
+MOST_ROUNDS = 1000
 
 
 def rfm_features(sales: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -44,9 +45,13 @@ def rfm_features(sales: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return out
 
 
+def _distance(center: list[float]) -> Column:
+    return sum((F.col(f) - F.lit(c)) ** 2 for f, c in zip(FEATURES, center))
+
+
 def _assign(df: DataFrame, centers: list[list[float]]) -> DataFrame:
     """Nearest centre per row (squared Euclidean distance), ties to the lower index."""
-    dists = [sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(FEATURES)) for c in centers]
+    dists = [_distance(c) for c in centers]
     best = F.lit(0)
     best_d = dists[0]
     for j in range(1, len(dists)):
@@ -56,30 +61,36 @@ def _assign(df: DataFrame, centers: list[list[float]]) -> DataFrame:
     return df.withColumn("segment", best.cast("int"))
 
 
-def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 50) -> DataFrame:
-    """k-means segments that are a fixed point: every centre is its members' mean and every
+def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """k-means segments that have settled: every centre is its members' mean and every
     customer sits at its nearest centre.
 
-    Spark ML's k-means supplies the start; a few extra Lloyd rounds (each one
-    grouped average over the customers) run until assignments stop changing,
-    so the result satisfies both conditions exactly, not just within a tolerance.
+    Spark ML's k-means supplies the start.  Further rounds, each one grouped
+    average over the customers, run until no customer changes segment.  A segment
+    that loses all members takes the customer farthest from its own centre.  With
+    fewer than ``k`` different customers, segments stay empty.
     """
     shared_root(features.sparkSession)
     features = features.checkpoint(eager=True)
+    k = min(k, features.select(*FEATURES).distinct().limit(k).count())
+    if k < 2:
+        return features.withColumn("segment", F.lit(0))
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="_v").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = _assign(features, centers)
-    for _ in range(max_rounds):
-        means = assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
-        new_centers = list(centers)
-        for row in means:
-            new_centers[row["segment"]] = [float(row[f]) for f in FEATURES]
-        if new_centers == centers:
-            break
-        centers = new_centers
+    for _ in range(MOST_ROUNDS):
         assigned = _assign(features, centers)
-    return assigned
+        members = {row["segment"]: [float(row[f]) for f in FEATURES] for row in assigned.groupBy("segment").agg(
+            *[F.avg(f).alias(f) for f in FEATURES]).collect()}
+        means = [members.get(i) for i in range(k)]
+        for i in (i for i in range(k) if means[i] is None):
+            own = F.least(*[_distance(c) for c in means if c is not None])
+            means[i] = list(features.orderBy(own.desc(), "customer_id").select(*FEATURES).first())
+        moved = _assign(assigned.withColumnRenamed("segment", "_before"), means).where("segment != _before")
+        if len(members) == k and moved.isEmpty():
+            return assigned
+        centers = means
+    raise RuntimeError(f"segments have not settled after {MOST_ROUNDS} rounds")
 
 
 def customer_segments_kmeans(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -94,12 +105,14 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, horizon: int =
     The seasonal profile is the category's revenue in the same calendar month
     a year earlier; the level factor is the ratio of the last three observed
     months to the same three months a year before.  Categories without a
-    year of history fall back to the mean of their last three months.
+    year of history fall back to their mean over the last three months, which is 0
+    without any sale in them.
     """
     sales, products = read_table(spark, data_dir, "core_sales"), read_table(spark, data_dir, "core_products")
     mcr = (monthly_category_revenue(sales, products)
            .select("category", "month", F.coalesce("revenue", F.lit(0)).cast("double").alias("revenue")))
-    last = mcr.groupBy("category").agg(F.max("month").alias("_last"))
+    # The same months for every category, also for one without recent sales.
+    last = mcr.select("category").distinct().crossJoin(mcr.agg(F.max("month").alias("_last")))
     hist = mcr.join(last, "category")
     recent = hist.where(F.col("month") > F.add_months("_last", -3))
     year_ago = hist.where((F.col("month") > F.add_months("_last", -15)) & (F.col("month") <= F.add_months("_last", -12)))
@@ -111,7 +124,7 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, horizon: int =
     joined = targets.join(level, "category", "left").join(seasonal, ["category", "month"], "left")
     factor = F.when(F.col("_year_ago") > 0, F.col("_recent") / F.col("_year_ago"))
     forecast = F.when(F.col("_season").isNotNull() & factor.isNotNull(), F.col("_season") * factor) \
-        .otherwise(F.col("_recent_avg"))
+        .otherwise(F.coalesce("_recent_avg", F.lit(0.0)))
     method = F.when(F.col("_season").isNotNull() & factor.isNotNull(), F.lit("seasonal_trend")) \
         .otherwise(F.lit("recent_mean"))
     return joined.select("category", "month", "step", forecast.alias("forecast_revenue"), method.alias("method"))
@@ -147,7 +160,10 @@ def customer_churn_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     train = train.join(active, "customer_id", "left").withColumn(
         "label", F.when(F.col("_active").isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    model = LogisticRegression(maxIter=50, regParam=0.01, standardization=True).fit(assembler.transform(train))
+    learner = LogisticRegression(maxIter=1000, regParam=0.01, standardization=True)
+    model = learner.fit(assembler.transform(train))
+    if model.summary.totalIterations >= learner.getMaxIter():
+        raise RuntimeError("the churn model has not converged")
     scored = model.transform(assembler.transform(_history_features(sales, end)))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_probability"),
                          F.col("recency").alias("log_recency_days"))
@@ -156,28 +172,21 @@ def customer_churn_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 def product_copurchase_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Product pairs bought by the same customer on the same day in at least ``min_baskets`` baskets.
 
-    Frequent pairs are mined with Spark's parallel FP-growth, which builds
-    conditional trees per item group instead of listing every pair inside
-    every basket.  Customer counts and exact support for the frequent pairs
-    come from joining them back to the baskets of their rarer member.
+    Products in fewer baskets than that can be in no such pair and are left out
+    first.  The rest is paired within each basket; very large baskets are split by
+    Spark's skew join.  Pairs are summed per customer first, which gives baskets and customers together.
     """
     sales = (read_table(spark, data_dir, "core_sales")
              .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()))
     items = sales.select("customer_id", "date", "product_id").distinct()
-    baskets = items.groupBy("customer_id", "date").agg(F.collect_list("product_id").alias("items"))
-    n_baskets = baskets.count()
-    if n_baskets == 0:
-        return spark.createDataFrame([], "product_a string, product_b string, baskets bigint, "
-                                         "customers bigint, support_pct double")
-    fp = FPGrowth(itemsCol="items", minSupport=(min_baskets - 0.5) / n_baskets, minConfidence=1.0)
-    frequent = (fp.fit(baskets).freqItemsets.where(F.size("items") == 2)
-                .select(F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b")))
-    with_a = frequent.join(items.withColumnRenamed("product_id", "product_a"), "product_a")
-    both = with_a.join(items.withColumnRenamed("product_id", "product_b"),
-                       ["product_b", "customer_id", "date"], "left_semi")
-    return (both.groupBy("product_a", "product_b")
-            .agg(F.count(F.lit(1)).cast("long").alias("baskets"),
-                 F.count_distinct("customer_id").cast("long").alias("customers"))
+    n_baskets = items.select("customer_id", "date").distinct().count()
+    often = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_baskets)
+    kept = items.join(often.select("product_id"), "product_id", "left_semi")
+    pairs = (kept.withColumnRenamed("product_id", "product_a")
+             .join(kept.withColumnRenamed("product_id", "product_b"), ["customer_id", "date"])
+             .where(F.col("product_a") < F.col("product_b")))
+    return (pairs.groupBy("product_a", "product_b", "customer_id").agg(F.count(F.lit(1)).alias("_baskets"))
+            .groupBy("product_a", "product_b")
+            .agg(F.sum("_baskets").cast("long").alias("baskets"), F.count(F.lit(1)).cast("long").alias("customers"))
             .where(F.col("baskets") >= min_baskets)
             .withColumn("support_pct", F.lit(100.0) * F.col("baskets") / F.lit(float(n_baskets))))
-

@@ -7,9 +7,10 @@ drops a ``_PUBLISHED`` marker into the run folder.  Readers take the newest
 run that carries the marker, so a failed run leaves the previous outputs
 readable and unchanged.  One writer per job root is assumed.
 
-The root is an argument; when none is given it is a folder under the
-session's shared checkpoint directory (``spark.checkpoint.dir``), which a
-cluster points at storage every executor can reach.
+The root is an argument; when none is given it is the folder ``tillwise`` in
+``spark.checkpoint.dir``, which a cluster points at storage every executor can
+reach.  It is the same in every session, so a later session finds what an
+earlier one published.
 """
 
 from __future__ import annotations
@@ -24,21 +25,27 @@ PUBLISHED_MARKER = "_PUBLISHED"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint directory of the session, set up if it is unset."""
+    """The shared checkpoint directory of this session, set up if it is unset.
+
+    Without ``spark.checkpoint.dir`` a local session uses a folder in its
+    warehouse; on a cluster that could be a disk of one machine, so it is an error.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.split("[")[0] == "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 
 def default_root(spark: SparkSession) -> str:
-    return shared_root(spark) + "/tillwise"
+    """Where jobs write without a root of their own, the same folder in every session."""
+    session_folder = shared_root(spark)  # Spark adds a folder of its own for each session
+    shared = spark.conf.get("spark.checkpoint.dir", None) or session_folder.rpartition("/")[0]
+    return shared.rstrip("/") + "/tillwise"
 
 
 def _fs(spark: SparkSession, path: str):
