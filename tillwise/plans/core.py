@@ -45,6 +45,11 @@ def mark_processed(staged: DataFrame) -> DataFrame:
     return staged.withColumn("is_processed", F.when(flag == F.lit(False), F.lit(True)).otherwise(flag))
 
 
+def with_updates(staged: DataFrame, updates: DataFrame) -> DataFrame:
+    """Staged rows with those of ``updates`` in place of the ones that have the same load_id."""
+    return staged.join(updates.select("load_id"), "load_id", "left_anti").select(*updates.columns).unionByName(updates)
+
+
 def trimmed_products(staged: DataFrame) -> DataFrame:
     """(product_id, trimmed category, load_id) of staged rows with both present."""
     return (staged.where(F.col("product_id").isNotNull() & F.col("category").isNotNull())
@@ -156,14 +161,18 @@ def load_core_full(spark: SparkSession, staged: DataFrame, root: str | None = No
 def load_core_incremental(spark: SparkSession, staged: DataFrame, stored_sales: DataFrame,
                           stored_products: DataFrame, root: str | None = None,
                           run_time: _dt.datetime = DEFAULT_RUN_TIME, as_of=DEFAULT_AS_OF) -> Run:
-    """Merge pending staged rows into the stored core, flag them, refresh the marts, publish."""
+    """Merge pending staged rows into the stored core, flag them, refresh the marts, publish.
+
+    Only what changes is written: ``sales`` holds the new rows beside the stored
+    files, and ``staging`` the rows that are now processed (see ``with_updates``).
+    """
     run = Run.start(spark, root, "core")
     incoming = build_products(pending(staged), run_time).select("product_id", "category")
     products = run.write(upsert_products(stored_products, incoming, run_time), "products")
     rows, quarantine = new_fact_rows(staged, stored_sales, max_sale_id(stored_sales))
-    sales = run.write(stored_sales.select(*FACT_COLUMNS).unionByName(rows), "sales")
+    sales = run.append(rows, stored_sales, "sales")
     run.write(quarantine, "quarantine")
-    run.write(mark_processed(staged), "staging")
+    run.write(mark_processed(pending(staged)), "staging")
     _write_marts(run, sales, products, as_of)
     run.publish()
     return run

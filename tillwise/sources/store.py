@@ -16,6 +16,7 @@ earlier one published.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass, field
 
@@ -66,11 +67,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.create(jpath, True).close()
-
-
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -84,6 +80,7 @@ class Run:
     job_root: str
     run_id: str = field(default_factory=new_run_id)
     written: dict[str, str] = field(default_factory=dict)
+    extended: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def start(cls, spark: SparkSession, root: str | None, job: str) -> "Run":
@@ -110,11 +107,36 @@ class Run:
             reader = reader.schema(df.schema)
         return reader.load(self.path(table))
 
+    def append(self, added: DataFrame, stored: DataFrame, table: str) -> DataFrame:
+        """Extend the stored ``table`` by ``added`` without writing the stored rows again.
+
+        The run holds only the new rows, and its marker names the files of the
+        others.  ``stored`` has to come from Parquet files.
+        """
+        self.extended[table] = sorted(stored.inputFiles())
+        self.write(added, table)
+        return self.read(table)
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return _read_parts(self.spark, self.path(table), self.extended.get(table))
 
     def publish(self) -> None:
-        touch(self.spark, f"{self.folder}/{PUBLISHED_MARKER}")
+        """Make the run visible to readers."""
+        fs, marker = _fs(self.spark, f"{self.folder}/{PUBLISHED_MARKER}")
+        out = fs.create(marker, True)
+        out.write(json.dumps(self.extended).encode())
+        out.close()
+
+
+def _read_parts(spark: SparkSession, own: str, others: list[str] | None) -> DataFrame:
+    rows = spark.read.parquet(own)
+    return spark.read.parquet(*others).select(*rows.columns).unionByName(rows) if others else rows
+
+
+def read_published(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of a published run, with the files that the run extended."""
+    marker = spark.read.text(f"{folder}/{PUBLISHED_MARKER}", wholetext=True).first()
+    return _read_parts(spark, f"{folder}/{table}", json.loads(marker[0] if marker else "{}").get(table))
 
 
 def latest_published(spark: SparkSession, job_root: str) -> str | None:

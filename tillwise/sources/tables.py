@@ -52,7 +52,12 @@ CORE_SALES = T.StructType([
     T.StructField("customer_id", _S), T.StructField("payment_method", _S),
 ])
 
+LANDED_FILES = T.StructType([
+    T.StructField("source_file", _S), T.StructField("arrived_at", T.TimestampNTZType()), T.StructField("content", _S),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
+    "landed_files": LANDED_FILES,
     "retail_feed": RETAIL_FEED,
     "feed_files": FEED_FILES,
     "staged_sales": STAGED_SALES,
