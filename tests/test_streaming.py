@@ -16,7 +16,10 @@ from tillwise.operators.rules import FACT_COLUMNS
 from tillwise.plans.core import build_fact_full, build_products, load_core_incremental
 from tillwise.plans.marts import monthly_category_revenue
 from tillwise.sources.tables import read_table, stream_table
+from tillwise.sources.feed import delivery_status, normalize_feed
 from tillwise.streaming.core_merge import merge_stream
+from tillwise.streaming.feed_ingest import ingest_deliveries
+from tillwise.streaming.first_rows import first_transactions
 from tillwise.streaming.mart_stream import category_revenue_stream
 
 
@@ -65,3 +68,62 @@ def test_core_merge_stream_matches_incremental_load(spark, odd, tmp_path):
 def test_table_stream_reads_single_file_tables(spark, odd):
     df = stream_table(spark, odd, "feed_files")
     assert df.isStreaming
+
+
+def _write_parts(df, folder, bounds, column):
+    """One file for each range of ``column``, the last range first, so that files arrive out of order."""
+    for i, (low, high) in enumerate(reversed(bounds)):
+        df.where(F.col(column).between(low, high)).coalesce(1).write.parquet(os.path.join(folder, f"part={i:03d}"))
+
+
+def _file_stream(spark, folder, schema):
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", "true").parquet(folder))
+
+
+def test_first_rows_do_not_depend_on_file_order(spark, odd, tmp_path):
+    feed, files = read_table(spark, odd, "retail_feed"), read_table(spark, odd, "feed_files")
+    _write_parts(feed, str(tmp_path / "feed"), [(1, 20), (21, 60), (61, 10**9)], "source_line")
+    got = first_transactions(spark, _file_stream(spark, str(tmp_path / "feed"), feed.schema), files, str(tmp_path / "state"))
+    accepted = {r.source_file: r.arrived_at for r in delivery_status(files).where("status = 'accepted'").collect()}
+    want = {}
+    for r in normalize_feed(feed).collect():
+        if r.transaction_id is not None and r.source_file in accepted:
+            place = (accepted[r.source_file], r.source_file, r.source_line)
+            want[r.transaction_id] = min(want.get(r.transaction_id, place), place)
+    assert {r.transaction_id: (r.source_file, r.source_line) for r in got.collect()} == {k: v[1:] for k, v in want.items()}
+
+
+def test_core_merge_does_not_depend_on_file_order(spark, odd, tmp_path):
+    staged, sales, products = (read_table(spark, odd, t) for t in ("staged_sales", "core_sales", "core_products"))
+    top = staged.agg(F.max("load_id")).first()[0]
+    # Every transaction once more in a later load, which arrives first and must not win.
+    again = staged.where("is_processed = false").withColumns({"load_id": F.col("load_id") + top, "quantity": F.lit("77")})
+    both = staged.unionByName(again)
+    _write_parts(both, str(tmp_path / "staged"), [(0, top), (top + 1, 3 * top)], "load_id")
+    got = merge_stream(spark, _file_stream(spark, str(tmp_path / "staged"), staged.schema), sales, products, str(tmp_path / "state"))
+    want = load_core_incremental(spark, both, sales, products, str(tmp_path / "batch")).read("sales")
+    assert rows_of(got.drop("sale_id").collect()) == rows_of(want.drop("sale_id").collect())
+
+
+def test_streams_start_with_nothing_to_load(spark, odd, tmp_path):
+    staged = read_table(spark, odd, "staged_sales")
+    folder, root = str(tmp_path / "staged"), str(tmp_path / "revenue")
+    staged.limit(5).withColumn("date", F.lit("no date")).coalesce(1).write.parquet(os.path.join(folder, "part=000"))
+    assert category_revenue_stream(spark, _file_stream(spark, folder, staged.schema), root).count() == 0
+    staged.coalesce(1).write.parquet(os.path.join(folder, "part=001"))
+    got = category_revenue_stream(spark, _file_stream(spark, folder, staged.schema), root)
+    fact, _ = build_fact_full(staged)
+    assert rows_of(got.collect()) == rows_of(monthly_category_revenue(fact, build_products(staged)).collect())
+
+    feed, files = read_table(spark, odd, "retail_feed"), read_table(spark, odd, "feed_files")
+    folder, root = str(tmp_path / "deliveries"), str(tmp_path / "ingest")
+    status = delivery_status(files)
+    rejected = status.where("status = 'rejected_missing_columns'").select("source_file", "arrived_at")
+    files.join(rejected, ["source_file", "arrived_at"], "left_semi").select(files.columns).coalesce(1).write.parquet(os.path.join(folder, "part=000"))
+    assert ingest_deliveries(spark, _file_stream(spark, folder, files.schema), feed, root).count() == 0
+    files.join(rejected, ["source_file", "arrived_at"], "left_anti").select(files.columns).coalesce(1).write.parquet(os.path.join(folder, "part=001"))
+    loaded = ingest_deliveries(spark, _file_stream(spark, folder, files.schema), feed, root)
+    lines = {(r.source_file, r.source_line) for r in feed.join(status.where("status = 'accepted'"), "source_file").collect()}
+    assert {(r.source_file, r.source_line) for r in loaded.collect()} == lines
+    assert sorted(r.load_id for r in loaded.collect()) == list(range(1, len(lines) + 1))

@@ -135,8 +135,11 @@ def _read_parts(spark: SparkSession, own: str, others: list[str] | None) -> Data
 
 def read_published(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table of a published run, with the files that the run extended."""
-    marker = spark.read.text(f"{folder}/{PUBLISHED_MARKER}", wholetext=True).first()
-    return _read_parts(spark, f"{folder}/{table}", json.loads(marker[0] if marker else "{}").get(table))
+    fs, marker = _fs(spark, f"{folder}/{PUBLISHED_MARKER}")
+    stream = fs.open(marker)
+    extended = json.loads(bytes(stream.readAllBytes()))
+    stream.close()
+    return _read_parts(spark, f"{folder}/{table}", extended.get(table))
 
 
 def latest_published(spark: SparkSession, job_root: str) -> str | None:
