@@ -119,7 +119,7 @@ def joined_bytes(texts: pa.Array | pa.ChunkedArray, after_each: bytes) -> tuple[
     return data, np.concatenate([[0], np.cumsum(lengths)])
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of each piece hold ``most_bytes`` at most, or are a single row.
 
     It bounds what a task holds at a time, however long the texts are.

@@ -124,7 +124,8 @@ def fit(texts: list[bytes], labels: list[int], steps: int = 1000, batch: int = 3
     """Fit a network by Adam.  Both classes weigh the same, however rare one is."""
     network, random = ByteNetwork.untrained(), np.random.default_rng(5)
     y = np.array(labels, dtype=np.float64)
-    importance = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
+    good = y.sum()
+    importance = len(y) / 2 / np.where(y == 1, good, len(y) - good)
     values = [network.filters, network.bias, network.weights, network.offset]
     slope_means, square_means, step = [np.zeros(v.shape) for v in values], [np.zeros(v.shape) for v in values], 0
     while texts and step < steps:

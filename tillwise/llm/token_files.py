@@ -29,7 +29,7 @@ BLOCK = 256
 #: Of a block's ids, at least this share fits into its packed width.
 FITTING = 0.9
 #: A segment holds documents with this many bytes of text at most, or a single longer one.
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 #: How byte-level vocabularies write the space and the line feed.
 SPACE_LETTERS = {b" ": "\u0120", b"\n": "\u010a"}
 SEGMENT_SCHEMA = ("part int, first_token long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
@@ -108,7 +108,7 @@ class WordwiseEncoder:
     a word.  The ids of pieces are remembered for the next texts.
     """
 
-    MOST_WORDS = 500_000
+    MOST_WORDS = 300_000
     #: Bytes after which, and before which, a space may belong to a run of white space.
     #: Behind 0xC3 the same bytes end a letter.
     _AFTER = np.isin(np.arange(256), [*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
