@@ -12,6 +12,7 @@ CASES = [
     (audits.discount_by_location, audits.DISCOUNT_BY_LOCATION_SQL),
     (audits.missing_quantity_repair, audits.MISSING_QUANTITY_REPAIR_SQL),
     (audits.mart_restatement_report, audits.MART_RESTATEMENT_REPORT_SQL),
+    (audits.store_sales_gaps, audits.STORE_SALES_GAPS_SQL),
 ]
 
 

@@ -16,7 +16,7 @@ from tillwise.plans.approx import stratified_sales_sample
 from tillwise.plans.ingest import price_repair_report
 from tillwise.plans.landings import load_landed_files
 from tillwise.plans.marts import with_category
-from tillwise.plans.models import FEATURES, category_demand_forecast, kmeans_segments, product_copurchase_pairs
+from tillwise.plans.models import FEATURES, category_demand_forecast, kmeans_segments, product_copurchase_pairs, segment_changes
 from tillwise.operators.repair import audit_sets, count_repairs, repair_prices, repair_report
 from tillwise.operators.rules import FACT_COLUMNS, type_staged
 from tillwise.sources.feed import REQUIRED_HEADERS
@@ -146,3 +146,16 @@ def test_report_counts_like_the_repaired_rows(spark, odd):
     from tillwise.plans.ingest import _repaired_feed
 
     assert price_repair_report(spark, odd).collect() == repair_report(_repaired_feed(spark, odd)).collect()
+
+
+def test_segments_of_two_dates_are_matched(spark, sf001):
+    sales = read_table(spark, sf001, "core_sales")
+    same = segment_changes(sales, "2024-12-10", "2024-12-10").collect()
+    assert same and not any(r.changed for r in same)
+    new = sales.limit(1).withColumns({"customer_id": F.lit("new"), "date": F.lit(dt.date(2024, 12, 1))})
+    sales = sales.unionByName(new)
+    moved = segment_changes(sales, "2024-09-10", "2024-12-10").collect()
+    assert len(moved) == sales.where("customer_id is not null and date <= '2024-12-10'").select("customer_id").distinct().count()
+    assert {r.changed for r in moved} == {True, False, None} and all((r.changed is None) == (r.segment_before is None) for r in moved)
+    known = [r for r in moved if r.changed is not None]
+    assert sum(r.changed for r in known) < len(known) / 2

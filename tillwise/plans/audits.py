@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import STAGED_NUMBER_PATTERN, line_amount, month_start, parse_number, ratio
+from tillwise.functions.columns import STAGED_NUMBER_PATTERN, line_amount, month_start, parse_date, parse_number, ratio
 from tillwise.operators.rules import FACT_COLUMNS, fact_projection, is_valid, type_staged
 from tillwise.plans.core import (
     PRODUCT_DIMENSION_BUILD_SQL, PRODUCT_DIMENSION_UPSERT_SQL, RULE_FLAGS_SQL, TYPED_STAGED_SQL, build_fact_full,
     build_products, max_sale_id, new_fact_rows, pending, upsert_products,
 )
 from tillwise.plans.marts import monthly_category_revenue, revenue_sum, with_category
+from tillwise.sources.feed import FEED_FILE_AUDIT_SQL, accepted_feed_rows, audit_deliveries
 from tillwise.sources.store import Run
 from tillwise.sources.tables import read_table
 
@@ -114,6 +115,29 @@ def discount_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return total.select(*keys, "transactions", "revenue", ratio(F.col("revenue"), F.col("transactions")).alias("avg_check"), "unique_customers")
 
 
+def store_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days on which a store should have sold but no sale reached staging.
+
+    A store is expected to sell from the first to the last day that its files cover,
+    by their names.  A sale counts for a day only if its own file covers the day.
+    """
+    feed, deliveries = read_table(spark, data_dir, "retail_feed"), read_table(spark, data_dir, "feed_files")
+    audit = audit_deliveries(deliveries, feed)
+    day = lambda i: F.to_date(F.regexp_extract("source_file", r"sales_([0-9]{8})_([0-9]{8})\.csv", i), "yyyyMMdd")
+    files = audit.where("delivery = 1").select("source_file", "store_code", "status", day(1).alias("from"), day(2).alias("to"))
+    expected = files.groupBy("store_code").agg(F.explode(F.sequence(F.min("from"), F.max("to"))).alias("day"))
+    sold = accepted_feed_rows(feed, audit).select("source_file", parse_date("date").alias("day")).distinct()
+    covered = sold.join(files, "source_file").where(F.col("day").between(F.col("from"), F.col("to"))).select("store_code", "day").distinct()
+    missing = expected.join(covered, ["store_code", "day"], "left_anti")
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy("store_code").orderBy("day")))
+    gaps = missing.withColumn("run", run).groupBy("store_code", "run").agg(
+        F.min("day").alias("gap_start"), F.max("day").alias("gap_end"), F.count(F.lit(1)).cast("int").alias("days")).drop("run")
+    rejected = files.where("status = 'rejected_missing_columns'").select("store_code", "from", "to")
+    overlap = (F.col("from") <= F.col("gap_end")) & (F.col("to") >= F.col("gap_start"))
+    return gaps.join(rejected, "store_code", "left").groupBy("store_code", "gap_start", "gap_end", "days").agg(
+        F.count_if(overlap).alias("rejected_files"))
+
+
 # ---- expected-result SQL (DuckDB, over the tables as views under their names) ---------------------
 
 _VALID = f"""
@@ -186,3 +210,27 @@ SELECT coalesce(b.category, a.category) AS category, coalesce(b.month, a.month)
 FROM before b FULL OUTER JOIN after a ON b.category = a.category AND b.month = a.month
 WHERE b.r IS DISTINCT FROM a.r OR b.n IS DISTINCT FROM a.n
 """
+
+STORE_SALES_GAPS_SQL = f"""
+WITH audit AS ({FEED_FILE_AUDIT_SQL}),
+files AS (
+  SELECT source_file, store_code, status, strptime(regexp_extract(source_file, 'sales_([0-9]+)_', 1), '%Y%m%d')::DATE AS f,
+         strptime(regexp_extract(source_file, '_([0-9]+).csv', 1), '%Y%m%d')::DATE AS t
+  FROM audit WHERE delivery = 1),
+expected AS (SELECT store_code, unnest(generate_series(min(f), max(t), INTERVAL 1 DAY))::DATE AS day FROM files GROUP BY 1),
+sold AS (
+  SELECT source_file, CASE
+    WHEN regexp_full_match(transaction_date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime(transaction_date, '%Y-%m-%d')
+    WHEN regexp_full_match(transaction_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(transaction_date, '%m/%d/%Y') END::DATE AS day
+  FROM retail_feed),
+missing AS (
+  SELECT * FROM expected e WHERE NOT EXISTS (
+    SELECT 1 FROM sold s JOIN files x USING (source_file)
+    WHERE x.status = 'accepted' AND x.store_code = e.store_code AND s.day = e.day AND s.day BETWEEN x.f AND x.t)),
+gaps AS (
+  SELECT store_code, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS days
+  FROM (SELECT *, day - row_number() OVER (PARTITION BY store_code ORDER BY day)::INT AS run FROM missing) GROUP BY store_code, run)
+SELECT g.*, (SELECT count(*) FROM files x WHERE x.store_code = g.store_code AND x.status = 'rejected_missing_columns'
+             AND x.f <= g.gap_end AND x.t >= g.gap_start)::BIGINT AS rejected_files
+FROM gaps g
+"""

@@ -9,6 +9,7 @@ handful of coefficients).
 from __future__ import annotations
 
 import datetime as _dt
+from itertools import permutations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import as_date
 from tillwise.plans.customers import customer_totals
 from tillwise.plans.marts import DEFAULT_AS_OF, monthly_category_revenue
-from tillwise.sources.store import shared_root
+from tillwise.sources.store import Run, shared_root
 from tillwise.sources.tables import read_table
 
 FEATURES = ("f_recency", "f_frequency", "f_monetary")
@@ -99,6 +100,38 @@ def customer_segments_kmeans(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     return kmeans_segments(features).select("customer_id", "segment", *FEATURES)
 
 
+def segment_changes(sales: DataFrame, earlier: str | _dt.date, later: str | _dt.date) -> DataFrame:
+    """Each customer's segment at two dates, with the later labels renamed to match the earlier ones.
+
+    Labels of two k-means runs are arbitrary, so of all renamings the one that
+    leaves the fewest customers changed is taken.  Customers without a sale by the
+    earlier date have no earlier segment.
+    """
+    runs = {}
+    for name, date in (("before", earlier), ("after", later)):
+        known = sales.where(F.col("date") <= F.lit(as_date(date)))
+        runs[name] = kmeans_segments(rfm_features(known, date)).select(
+            "customer_id", F.col("segment").alias(f"segment_{name}"), *[F.col(f).alias(f"{f}_{name}") for f in FEATURES])
+    both = runs["after"].join(runs["before"], "customer_id", "left").checkpoint(eager=True)
+    pairs = {(r[0], r[1]): r[2] for r in both.where("segment_before is not null").groupBy("segment_before", "segment_after").count().collect()}
+    labels = range(1 + max([0, *(x for pair in pairs for x in pair)]))
+    best = max(permutations(labels), key=lambda names: sum(pairs.get((names[a], a), 0) for a in labels))
+    renamed = F.element_at(F.array(*[F.lit(x) for x in best]), F.col("segment_after") + 1)
+    return both.withColumn("segment_after", renamed).select(
+        "customer_id", "segment_before", "segment_after", (F.col("segment_before") != F.col("segment_after")).alias("changed"),
+        *[f"{f}_{name}" for name in runs for f in FEATURES])
+
+
+def customer_segments_kmeans_stability(spark: SparkSession, data_dir: str, earlier: str = "2024-09-10",
+                                       later: str = "2024-12-10", root: str | None = None) -> DataFrame:
+    """Which customers change segment between two dates; writes the number per pair of segments."""
+    run = Run.start(spark, root, "segment_stability")
+    changes = run.write(segment_changes(read_table(spark, data_dir, "core_sales"), earlier, later), "customers")
+    run.write(changes.groupBy("segment_before", "segment_after").agg(F.count(F.lit(1)).alias("customers")), "segment_pairs")
+    run.publish()
+    return changes
+
+
 def category_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """Next months' revenue per category: last year's same month scaled by the recent trend.
 
