@@ -30,7 +30,7 @@ from tillwise.llm.repeated_spans import EARLIER, OPEN, covered, flat, mark_spans
 LENGTH, GRAM = 100, 32
 #: Anchors with more different surroundings than this share of all, or than this number,
 #: don't fit into one group; their suffixes are compared one by one.
-HOT_SHARE, HOT_SPANS = 1 / 2000, 50_000
+HOT_SHARE, HOT_SPANS = 1 / 100, 50_000
 GROUPED_SPANS = 20_000
 
 
