@@ -50,10 +50,10 @@ def with_updates(staged: DataFrame, updates: DataFrame) -> DataFrame:
     return staged.join(updates.select("load_id"), "load_id", "left_anti").select(*updates.columns).unionByName(updates)
 
 
-def trimmed_products(staged: DataFrame) -> DataFrame:
-    """(product_id, trimmed category, load_id) of staged rows with both present."""
+def trimmed_products(staged: DataFrame, *more: str) -> DataFrame:
+    """(product_id, trimmed category, load_id) and ``more`` columns of staged rows with both present."""
     return (staged.where(F.col("product_id").isNotNull() & F.col("category").isNotNull())
-            .select("product_id", trim_spaces("category").alias("category"), "load_id"))
+            .select("product_id", trim_spaces("category").alias("category"), "load_id", *more))
 
 
 def build_products(staged: DataFrame, run_time: _dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:

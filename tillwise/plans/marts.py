@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,18 +66,30 @@ def monthly_category_revenue(sales: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+def category_activity(sales: DataFrame, products: DataFrame, **keys: F.Column) -> DataFrame:
+    """Revenue, distinct transactions and distinct customers per category and ``keys``.
+
+    Transactions and customers are counted apart, each reduced per product before
+    the dimension join.  Two distinct counts in one aggregation would multiply the joined sales.
+    """
+    known = sales.where(F.col("product_id").isNotNull()).withColumns(keys)
+
+    def per(column: str):
+        parts = known.groupBy("product_id", *keys, column).agg(F.sum(line_amount()).alias("_rev"))
+        return with_category(parts, products).groupBy("category", *keys)
+
+    money = per("transaction_id").agg(F.sum("_rev").cast("decimal(31,2)").alias("revenue"),
+                                      F.count_distinct("transaction_id").cast("long").alias("transactions")).alias("m")
+    people = per("customer_id").agg(F.count_distinct("customer_id").cast("long").alias("unique_customers")).alias("p")
+    same = [F.col(f"m.{k}").eqNullSafe(F.col(f"p.{k}")) for k in ("category", *keys)]
+    return money.join(people, reduce(and_, same)).select("m.*", "unique_customers")
+
+
 def monthly_average_check(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Average check (revenue / distinct transactions) and value per customer by month and category."""
-    agg = (
-        with_category(sales, products)
-        .groupBy(month_start("date").alias("month"), "category")
-        .agg(revenue_sum().alias("revenue"),
-             F.count_distinct("transaction_id").alias("_txns"),
-             F.count_distinct("customer_id").alias("unique_customers"))
-    )
-    return agg.select(
+    return category_activity(sales, products, month=month_start("date")).select(
         "month", "category",
-        ratio(F.col("revenue"), F.col("_txns")).alias("avg_check"),
+        ratio(F.col("revenue"), F.col("transactions")).alias("avg_check"),
         ratio(F.col("revenue"), F.col("unique_customers")).alias("avg_customer_value"),
         F.col("unique_customers").cast("long").alias("unique_customers"),
     )
@@ -133,14 +147,9 @@ def customer_category_activity(sales: DataFrame, products: DataFrame) -> DataFra
 def sales_channel_summary(sales: DataFrame, products: DataFrame,
                           methods: tuple[str, ...] = ONLINE_METHODS) -> DataFrame:
     """Online versus in-store per category and month, the channel read from the payment method."""
-    return (
-        with_category(sales, products)
-        .groupBy(sales_channel("payment_method", methods).alias("sales_channel"), "category",
-                 month_start("date").alias("month"))
-        .agg(F.count_distinct("transaction_id").cast("long").alias("transactions"),
-             revenue_sum().alias("revenue"),
-             F.count_distinct("customer_id").cast("long").alias("unique_customers"))
-    )
+    return category_activity(
+        sales, products, sales_channel=sales_channel("payment_method", methods), month=month_start("date"),
+    ).select("sales_channel", "category", "month", "transactions", "revenue", "unique_customers")
 
 
 def channel_flags(sales: DataFrame, methods: tuple[str, ...] = ONLINE_METHODS) -> DataFrame:

@@ -154,7 +154,7 @@ def product_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     then few rows, and their ``valid_to`` is the next start of the product.
     """
     staged = read_table(spark, data_dir, "staged_sales")
-    rows = trimmed_products(staged).join(staged.select("load_id", "load_time"), "load_id")
+    rows = trimmed_products(staged, "load_time")
     lagged = ordered_lag(rows, ["product_id"], ["load_id"], ["category"])
     starts = lagged.where(F.col("prev_category").isNull() | (F.col("prev_category") != F.col("category")))
     starts = starts.select("product_id", F.col("load_id").alias("first_load_id"), "category",
