@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -121,7 +122,7 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[int, bytes] = {}  # by the hash of the piece
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._begins = {}
         for space, letter in SPACE_LETTERS.items():
@@ -131,17 +132,23 @@ class WordwiseEncoder:
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
         """Remember the ids of pieces of text.  Those with one space, at their start, are encoded many in one text."""
-        for space, begins in self._begins.items():
-            words = [p for p in pieces if p.rfind(space) == 0 and p[1:2].isalnum()]
+        kinds = {space: ([], []) for space in (*self._begins, b"")}
+        for key, piece in zip(hashes, pieces):
+            space = piece[:1]
+            if space not in self._begins or piece.rfind(space) > 0 or not piece[1:2].isalnum():
+                space = b""
+            kinds[space][0].append(key)
+            kinds[space][1].append(piece)
+        others = kinds.pop(b"")
+        for space, (keys, words) in kinds.items():
             texts = [b"".join(words[i:i + 100]).decode() for i in range(0, len(words), 100)]
             ids = np.fromiter(chain.from_iterable(self._encoded(texts)), dtype=np.uint32)
-            starts = (np.flatnonzero(begins[ids]) * 4).tolist()
+            starts = (np.flatnonzero(self._begins[space][ids]) * 4).tolist()
             data = ids.tobytes()
-            self._known.update(zip(words, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])), strict=True))
-        others = [p for p in pieces if p not in self._known]
-        self._known.update(zip(others, (np.array(i, dtype=np.uint32).tobytes() for i in self._encoded([p.decode() for p in others]))))
+            self._known.update(zip(keys, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])], strict=True))
+        self._known.update(zip(others[0], (np.array(i, dtype=np.uint32).tobytes() for i in self._encoded([p.decode() for p in others[1]]))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many belong to each."""
@@ -158,13 +165,18 @@ class WordwiseEncoder:
         if not len(starts):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(text_starts) - 1, dtype=np.int64)
         ends = np.append(starts[1:], len(data))
-        _, example, which = np.unique(byte_hash(data).stretches(starts, ends), return_index=True, return_inverse=True)
-        whole = data.tobytes()
-        pieces = [whole[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist())]
+        which, hashes = pd.factorize(byte_hash(data).stretches(starts, ends))
         if len(self._known) > self.MOST_WORDS:
             self._known.clear()
-        self._learn([p for p in pieces if p not in self._known])
-        found = [self._known[p] for p in pieces]
+        keys = hashes.tolist()
+        found = list(map(self._known.get, keys))
+        new = np.array([i for i, ids in enumerate(found) if ids is None], dtype=np.int64)
+        if len(new):
+            example = np.empty(len(keys), dtype=np.int64)
+            example[which] = np.arange(len(which))
+            whole, at = data.tobytes(), example[new]
+            self._learn(hashes[new].tolist(), [whole[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            found = list(map(self._known.get, keys))
         ids = np.frombuffer(b"".join(found), dtype=np.uint32)
         sizes = np.fromiter(map(len, found), dtype=np.int64) // 4
         offsets, lengths = (np.cumsum(sizes) - sizes)[which], sizes[which]
