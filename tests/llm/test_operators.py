@@ -62,6 +62,16 @@ def test_benchmark_items_are_found_when_edited(spark):
     assert find_benchmark_items(documents(spark, []), benchmark).collect() == []
 
 
+def test_edited_items_are_found_without_an_exact_copy(spark):
+    words = [f"wort{i}" for i in range(40)]
+    # Made up: an item's passage with six words changed, in a share of all documents that common language has too.
+    edited = " ".join("anders" if i % 7 == 3 else w for i, w in enumerate(words))
+    texts = [f"{i} {edited} {i}" if i % 3 == 0 else f"etwas anderes {i}" for i in range(30)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = find_benchmark_items(documents(spark, texts), benchmark)
+    assert sorted(r.doc_id for r in found.collect()) == list(range(0, 30, 3))
+
+
 def test_alignment_scores_like_the_full_table():
     random = np.random.default_rng(0)
     for _ in range(100):

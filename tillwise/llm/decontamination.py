@@ -31,6 +31,7 @@ EDITED = 0.2
 #: What an alignment scores at least, relative to the item itself: 1 for each equal word, -1 for each other.
 LEAST_SCORE = 1 - 2 * EDITED
 #: A seed is rare if this share of documents has it at most, or hardly more than have the item's rarest seeds.
+#: Common ones are kept too while an item has so few that edits could break them all.
 RARE_SHARE = 0.001
 PORTION_WORDS = 1_000_000
 
@@ -55,14 +56,16 @@ class Portion:
         return cls(np.array(ids), np.split(words.hashes, words.first[1:-1]), *_by_seed(pairs["seed"], pairs["item"], len(ids), words.first))
 
     def rare(self, documents_with: np.ndarray, total: int) -> Portion:
-        """The same items with their rare seeds only."""
+        """The same items with their rare seeds, and always so many of the rarest that an edited copy holds one."""
         each = np.repeat(documents_with, np.diff(self.first))
         seeds = np.repeat(self.seeds, np.diff(self.first))
         order = np.lexsort((each, self.items))
         starts = np.searchsorted(self.items[order], np.arange(len(self.ids) + 1))
         quarter = np.append(each[order], 0)[starts[:-1] + np.diff(starts) // 4]
-        keep = each <= np.maximum(total * RARE_SHARE, 2 * quarter[self.items])
-        lengths = np.concatenate([[0], np.cumsum([len(w) for w in self.words])])
+        lengths = np.concatenate([[0], np.cumsum([len(w) for w in self.words], dtype=np.int64)])
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order)) - starts[self.items[order]]
+        keep = (each <= np.maximum(total * RARE_SHARE, 2 * quarter[self.items])) | (rank <= _breakable(lengths)[self.items])
         return Portion(self.ids, self.words, *_by_seed(seeds[keep], self.items[keep], len(self.ids), lengths))
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -78,11 +81,15 @@ class Portion:
         return places[real], which[real]
 
 
+def _breakable(first: np.ndarray) -> np.ndarray:
+    """How many seeds of each item edits can break: as many as a seed has words for each edited word."""
+    return SEED_WORDS * np.floor(np.diff(first) * EDITED)
+
+
 def _by_seed(seed: np.ndarray, item: np.ndarray, items: int, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Items by distinct seed, and how many distinct seeds a copy of each item keeps at least when it is edited."""
     seeds, starts = np.unique(seed, return_index=True)
-    edits = np.floor(np.diff(first) * EDITED)
-    needed = np.maximum(1, np.bincount(item, minlength=items) - SEED_WORDS * edits)
+    needed = np.maximum(1, np.bincount(item, minlength=items) - _breakable(first))
     return seeds, np.append(starts, len(seed)), item, needed
 
 
