@@ -40,9 +40,11 @@ def one_of_each(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 
 def free_of_benchmarks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    found = find_benchmark_items(documents, tables.read(spark, data_dir, "benchmark")).select("doc_id")
-    return documents.join(tables.settled(found), "doc_id", "left_anti").select(documents.columns)
+    """The documents that contain no benchmark item.  They are told apart by their text, so they need no id."""
+    keyed = documents.withColumn("_text_hash", F.xxhash64("text"))
+    found = find_benchmark_items(keyed.select(F.col("_text_hash").alias("doc_id"), "text"), tables.read(spark, data_dir, "benchmark"))
+    found = tables.settled(found.select(F.col("doc_id").alias("_text_hash")))
+    return keyed.join(found, "_text_hash", "left_anti").select(documents.columns)
 
 
 def mixed(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from corpus_pipeline import free_of_benchmarks
 from tests.llm.rows import documents, invented_texts
 from tillwise.llm import tables
 from tillwise.llm.chat_format import conversation_digests, escape, format_conversations, parse_turns, unescape
@@ -72,6 +73,14 @@ def test_edited_items_are_found_without_an_exact_copy(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(0, 30, 3))
 
 
+def test_contaminated_documents_go_with_or_without_id(spark, tmp_path):
+    item = " ".join(f"wort{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    table = documents(spark, [item, "a " + item, "clean", "clean too", None], [None, 1, None, 3, None])
+    kept = free_of_benchmarks(spark, table, str(tmp_path))
+    assert sorted(str(r.text) for r in kept.collect()) == ["None", "clean", "clean too"] and kept.columns == table.columns
+
+
 def test_alignment_scores_like_the_full_table():
     random = np.random.default_rng(0)
     for _ in range(100):
