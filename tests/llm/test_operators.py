@@ -201,3 +201,10 @@ def test_small_hosts_are_judged_with_their_domain(spark):
     assert known["host", "c.bad.org"]["mean"] < 0.6 < known["domain", "good.org"]["mean"]
     assert known["host", "a.bad.org"]["mean"] < known["host", "b.good.org"]["mean"]
     assert all(r["bound"] < r["mean"] for r in known.values())
+
+
+def test_domains_under_long_suffixes_are_their_own(spark):
+    rows = [("www.bad.co.uk", 0)] * 60 + [("www.good.co.uk", 1)] * 60 + [("www.fine.org", 1)]
+    known = {(r.level, r.name): r["mean"] for r in host_reputation(spark.createDataFrame(rows, "host string, good int")).collect()}
+    assert known["domain", "bad.co.uk"] < 0.2 and known["domain", "good.co.uk"] > 0.8
+    assert ("suffix", "co.uk") in known and ("suffix", "org") in known and ("domain", "co.uk") not in known

@@ -23,6 +23,17 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import tables
 
+#: Public suffixes of two labels, under which anyone can register a domain: the most used ones, not all there are.
+TWO_LABEL_SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "ltd.uk", "me.uk", "net.uk", "org.uk", "plc.uk",
+    "com.au", "edu.au", "gov.au", "id.au", "net.au", "org.au", "ac.nz", "co.nz", "govt.nz", "net.nz", "org.nz",
+    "ac.jp", "co.jp", "go.jp", "ne.jp", "or.jp", "ac.kr", "co.kr", "go.kr", "or.kr",
+    "com.cn", "edu.cn", "gov.cn", "net.cn", "org.cn", "com.hk", "com.tw", "org.tw", "com.sg", "com.my", "co.id", "co.th",
+    "ac.in", "co.in", "gov.in", "net.in", "org.in", "ac.il", "co.il", "org.il", "com.tr", "gov.tr", "org.tr",
+    "ac.za", "co.za", "gov.za", "org.za", "com.br", "gov.br", "net.br", "org.br", "com.ar", "com.mx", "gob.mx", "org.mx",
+    "com.pl", "com.ua",
+)
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -74,6 +85,13 @@ def _last_labels(host: Column, n: int) -> Column:
     return F.substring_index(host, ".", -n)
 
 
+def _domain_and_suffix(host: Column) -> dict[str, Column]:
+    """The public suffix that ``host`` ends with, and the registered domain, which has one label more."""
+    long = _last_labels(host, 2).isin(*TWO_LABEL_SUFFIXES)
+    return {"domain": F.when(long, _last_labels(host, 3)).otherwise(_last_labels(host, 2)),
+            "suffix": F.when(long, _last_labels(host, 2)).otherwise(_last_labels(host, 1))}
+
+
 def host_reputation(outcomes: DataFrame, bound_sds: float = 1.645) -> DataFrame:
     """Posterior share of good pages for every level of host names.
 
@@ -84,7 +102,7 @@ def host_reputation(outcomes: DataFrame, bound_sds: float = 1.645) -> DataFrame:
     """
     labelled = outcomes.where("good is not null and host is not null")
     level = tables.settled(labelled.groupBy("host").agg(F.count("*").alias("n"), F.sum("good").alias("k"))
-                           .withColumns({"domain": _last_labels(F.col("host"), 2), "suffix": _last_labels(F.col("host"), 1)}))
+                           .withColumns(_domain_and_suffix(F.col("host"))))
     # One good and one bad page stand for what is known before any label.
     everything = level.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("k"), F.lit(0)).alias("k"))
     parents = everything.select(F.lit("all").alias("level"), F.lit("").alias("name"),
@@ -133,7 +151,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = SI
         bounds[level] = known.where(F.col("level") == level).select(
             F.col("name").alias(level), F.col("bound").alias(f"{level}_bound"))
     hosts = judged.select("host").distinct().withColumns(
-        {"domain": _last_labels(F.col("host"), 2), "suffix": _last_labels(F.col("host"), 1), "all": F.lit("")})
+        _domain_and_suffix(F.col("host")) | {"all": F.lit("")})
     for level, bound in bounds.items():
         hosts = hosts.join(bound, level, "left")
     hosts = hosts.select("host", F.coalesce(*[f"{level}_bound" for level in bounds]).alias("good_bound"))
