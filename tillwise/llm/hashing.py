@@ -9,6 +9,7 @@ that every bit of it can be used.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +24,9 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _LOOSE = np.array([b if chr(b).isalnum() else 0x20 for b in range(128)] + [*range(128, 256)], dtype=np.uint8)
+_FOLDED = np.array([ord(chr(b).lower()) if b < 128 else b for b in _LOOSE.tolist()], dtype=np.uint8)
+#: Longer words are hashed as a whole: sums modulo 2**64 can be equal for long regular strings.
+_LONG_WORD = 64
 
 _powers = {}
 
@@ -78,18 +82,22 @@ class Words:
     ``data`` holds the texts' bytes with a space after each text.  ``starts``
     and ``ends`` delimit the words in it, ``hashes`` identifies them, and the
     words of text ``i`` are those from ``first[i]`` to ``first[i + 1]``.  With
-    ``loose``, ASCII punctuation counts as space.
+    ``loose``, ASCII punctuation counts as space; ``folded`` words also have the
+    capitals A to Z in lower case.
     """
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, loose: bool = False) -> None:
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, loose: bool = False, folded: bool = False) -> None:
         self.data, self.text_starts = joined_bytes(texts, b" ")
-        if loose:
-            self.data = _LOOSE[self.data]
+        if loose or folded:
+            self.data = (_FOLDED if folded else _LOOSE)[self.data]
         space = _SPACE[self.data]
         edges = np.flatnonzero(np.diff(space, prepend=True))
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.starts, self.text_starts)
         self.hashes = byte_hash(self.data).stretches(self.starts, self.ends)
+        for i in np.flatnonzero(self.ends - self.starts > _LONG_WORD).tolist():
+            word = self.data[self.starts[i]:self.ends[i]]
+            self.hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest())
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Start word and hash of each window of ``width`` words that lies within one text."""
