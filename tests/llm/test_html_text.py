@@ -44,7 +44,7 @@ def test_menus_without_names_are_left_out():
 
 def test_parts_inside_a_good_one_are_kept():
     inner = "<div class='a'><div class='b'>Short</div></div>"
-    assert main_text(f"<div><p>Long text, with much in it.</p>{inner}</div><div>Odd</div>") == "Long text, with much in it.\nShort"
+    assert main_text(f"<div><p>Long text, with much in it.</p>{inner}</div><section>Odd</section>") == "Long text, with much in it.\nShort"
 
 
 def test_long_and_nested_pages():
