@@ -14,17 +14,23 @@ from tillwise.sources.store import shared_root
 from tillwise.sources.tables import table_path
 
 
+#: Small results are kept in few files, so that the next step doesn't start a task for a handful of rows.
+ROWS_PER_TASK = 20_000
+LEAST_TASKS = 8
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def settled(df: DataFrame) -> DataFrame:
+def settled(df: DataFrame, rows: int | None = None) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 
-    Later steps then plan with its true size, and lost executors cost no recomputation.
+    Later steps then plan with its true size, and lost executors cost no recomputation.  ``rows``
+    tells about how many rows ``df`` has at most, if that is known and ``df`` ends in a shuffle.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    return (df if rows is None else df.coalesce(max(LEAST_TASKS, rows // ROWS_PER_TASK))).checkpoint()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
