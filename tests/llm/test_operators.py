@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from math import exp, factorial
 
@@ -17,6 +18,7 @@ from tests.llm.rows import documents, invented_texts
 from tillwise.llm import tables
 from tillwise.llm.chat_format import conversation_digests, escape, format_conversations, parse_turns, unescape
 from tillwise.llm.decontamination import align, find_benchmark_items
+from tillwise.llm.hashing import byte_hash
 from tillwise.llm.quality_classifier import document_quality, fit, score_quality
 from tillwise.llm.source_mixing import mix_sources, poisson_table
 from tillwise.llm.token_files import WordwiseEncoder, pack, read_token_files, token_digests, unpack, write_token_files
@@ -73,6 +75,35 @@ def test_edited_items_are_found_without_an_exact_copy(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(0, 30, 3))
 
 
+def test_items_of_one_or_two_words_are_found_exactly(spark):
+    benchmark = spark.createDataFrame([(1, "Xyzzy!"), (2, "plugh plover"), (3, "?"), (4, "a b c")], "item_id long, text string")
+    found = find_benchmark_items(documents(spark, ["say xyzzy, plugh", "plugh; PLOVER", "plugh x plover", "?", None, "a b c xyzzy"]), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (1, 2), (5, 1), (5, 4)]
+
+
+def test_items_found_equal_aligning_each_with_every_document(spark):
+    # Made-up items, and documents that hold them with words changed, added, left out or moved.
+    pick = random.Random(12)
+    vocabulary = [f"wort{i}" for i in range(300)]
+    items = [pick.choices(vocabulary, k=pick.choice([2, 5, 12, 30])) for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        words = list(pick.choice(items))
+        for _ in range(pick.randint(0, len(words) // 4)):
+            at = pick.randrange(len(words))
+            words[at:at + pick.randint(0, 1)] = pick.choices(vocabulary, k=pick.randint(0, 1))
+        texts.append(pick.choices(vocabulary, k=pick.randint(0, 40)) + words + pick.choices(vocabulary, k=5))
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in find_benchmark_items(documents(spark, [" ".join(t) for t in texts]), table).collect()}
+    number = {w: i for i, w in enumerate(vocabulary)}
+    numbered = [[np.array([number[w] for w in words]) for words in group] for group in (items, texts)]
+    scores = {(d, i): align(item, text) for i, item in enumerate(numbered[0]) for d, text in enumerate(numbered[1])}
+    assert all(scores[pair] == pytest.approx(score) for pair, score in found.items())
+    # Edits of at most one word in five leave a score of 0.8 or more where words only changed.
+    missed = {pair for pair, score in scores.items() if score >= 0.8 and pair not in found and len(items[pair[1]]) > 2}
+    assert not missed and len(found) > 100
+
+
 def test_contaminated_documents_go_with_or_without_id(spark, tmp_path):
     item = " ".join(f"wort{i}" for i in range(20))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -82,9 +113,9 @@ def test_contaminated_documents_go_with_or_without_id(spark, tmp_path):
 
 
 def test_alignment_scores_like_the_full_table():
-    random = np.random.default_rng(0)
+    draw = np.random.default_rng(0)
     for _ in range(100):
-        a, b = random.integers(0, 4, random.integers(1, 12)), random.integers(0, 4, random.integers(0, 20))
+        a, b = draw.integers(0, 4, draw.integers(1, 12)), draw.integers(0, 4, draw.integers(0, 20))
         table = np.zeros((len(a) + 1, len(b) + 1), dtype=int)
         for i, j in np.ndindex(len(a), len(b)):
             table[i + 1, j + 1] = max(0, table[i, j] + (1 if a[i] == b[j] else -1), table[i, j + 1] - 1, table[i + 1, j] - 1)
@@ -167,6 +198,20 @@ def test_words_encode_like_whole_texts(tokenizer_json):
     check()
 
 
+def test_long_regular_words_keep_their_own_ids(tokenizer_json):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    # Made up: in these two words a and b change places so regularly that sums of their letters' hashes are equal.
+    parity = [i.bit_count() % 2 for i in range(2048)]
+    words = ["".join("ab"[p] for p in parity), "".join("ba"[p] for p in parity)]
+    sums = byte_hash(np.frombuffer("".join(words).encode(), dtype=np.uint8)).stretches(np.array([0, 2048]), np.array([2048, 4096]))
+    assert sums[0] == sums[1]
+    ids, lengths = WordwiseEncoder(tokenizer_json).encode(pa.array(words))
+    whole = Tokenizer.from_str(tokenizer_json)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [whole.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_token_files_hold_every_document(spark, tokenizer_json, tmp_path):
     from tokenizers import Tokenizer
 

@@ -9,6 +9,8 @@ import pytest
 
 from tests.llm.rows import documents, invented_texts
 from tillwise.llm import repeated_strings
+from tillwise.llm.anchors import spans
+from tillwise.llm.hashing import RollingHash
 from tillwise.llm.repeated_passages import remove_repeated_passages
 from tillwise.llm.repeated_spans import multikey_order
 from tillwise.llm.repeated_strings import remove_repeated_strings
@@ -59,6 +61,16 @@ def test_rows_without_id_and_empty_tables(spark):
         assert operator(documents(spark, [])).collect() == []
 
 
+def test_long_arrays_are_cut_without_losing_windows():
+    values = RollingHash(np.random.default_rng(1).integers(0, 9, 700, dtype=np.uint64))
+    inside = np.ones(691, dtype=bool)
+    inside[[3, 200, 201, 500]] = False
+    whole, cut = (spans(values, inside, 10, 4, at_once) for at_once in (1 << 27, 50))
+    for _, _, first, count, anchor in (whole, cut):
+        assert np.concatenate([np.arange(a, a + n) for a, n in zip(first, count)]).tolist() == np.flatnonzero(inside).tolist()
+    assert len(cut[0]) > len(whole[0]) and np.repeat(whole[4], whole[3]).tolist() == np.repeat(cut[4], cut[3]).tolist()
+
+
 def test_multikey_order_sorts_like_tuples():
     random = np.random.default_rng(0)
     for size in range(25):

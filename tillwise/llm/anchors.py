@@ -20,25 +20,34 @@ from tillwise.llm.hashing import RollingHash, mix
 _PLACE_BITS = np.uint64(28)
 
 
-def spans(values: RollingHash, inside: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, ...]:
+def spans(values: RollingHash, inside: np.ndarray, width: int, gram: int, at_once: int = 1 << 27) -> tuple[np.ndarray, ...]:
     """The spans of an array: hash of the anchor, hash of the whole span, first window, number of windows, and place of the anchor.
 
-    ``inside`` tells for each window of ``width`` whether it lies within one text.
-    The array may hold 2**28 values.
+    ``inside`` tells for each window of ``width`` whether it lies within one text.  Longer arrays
+    are taken ``at_once`` windows at a time.  A span cut there differs from its uncut copies, which
+    only means that its windows are looked at one by one.
     """
-    starts = np.flatnonzero(inside)
-    if not len(starts):
+    grams, found = values.windows(gram), []
+    for start in range(0, len(inside), at_once):
+        starts = start + np.flatnonzero(inside[start:start + at_once])
+        if len(starts):
+            found.append(_spans(values, grams[start:start + at_once + width - gram], start, starts, width, width - gram + 1))
+    if not found:
         return tuple(np.zeros(0, dtype=kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
-    grams = values.windows(gram)
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _spans(values: RollingHash, grams: np.ndarray, before: int, starts: np.ndarray, width: int, wanted: int) -> tuple[np.ndarray, ...]:
+    """The spans of the windows at ``starts``; ``grams`` begin at place ``before``, and each window has ``wanted`` of them."""
     least = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
-    reach, wanted = 1, width - gram + 1
+    reach = 1
     while reach < wanted:  # the least of the next ``reach`` grams, ever further
         step = min(reach, wanted - reach)
         least = np.minimum(least[:-step], least[step:])
         reach += step
-    anchor = (least[starts] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    anchor = before + (least[starts - before] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
     new = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(starts) != 1)))
     first, anchor = starts[new], anchor[new]
     count = np.diff(np.append(new, len(starts)))
     whole = values.stretches(first, first + count - 1 + width)
-    return grams[anchor], mix(whole + (anchor - first).astype(np.uint64)), first, count, anchor
+    return grams[anchor - before], mix(whole + (anchor - first).astype(np.uint64)), first, count, anchor

@@ -5,6 +5,8 @@ anyway say nothing and are set aside, by how many documents hold them; the rare
 are seeds.  A passage that shares enough seeds with an item is aligned with it word by
 word (Smith-Waterman), which allows for words that were changed, added or left out.
 
+Items of one or two words are their own seed and have to occur exactly.
+
 An item with one word in five changed still keeps a certain number of its triples, so
 asking for that number loses nothing and spares most alignments.
 
@@ -50,9 +52,13 @@ class Portion:
     @classmethod
     def of(cls, ids: list[int], texts: list[str | None]) -> Portion:
         words = Words(pa.array(texts, pa.string()), loose=True)
-        inside, hashes = words.windows(SEED_WORDS)
-        item = np.repeat(np.arange(len(ids)), np.diff(words.first))[:len(inside)]
-        pairs = np.unique(np.rec.fromarrays([hashes[inside], item[inside]], names="seed,item"))
+        item, lengths = np.repeat(np.arange(len(ids)), np.diff(words.first)), np.diff(words.first)
+        found = []
+        for width in range(1, SEED_WORDS + 1):
+            inside, hashes = words.windows(width)
+            inside &= np.minimum(lengths, SEED_WORDS)[item[:len(inside)]] == width
+            found.append(np.rec.fromarrays([hashes[inside], item[:len(inside)][inside]], names="seed,item"))
+        pairs = np.unique(np.concatenate(found))
         return cls(np.array(ids), np.split(words.hashes, words.first[1:-1]), *_by_seed(pairs["seed"], pairs["item"], len(ids), words.first))
 
     def rare(self, documents_with: np.ndarray, total: int) -> Portion:
@@ -70,15 +76,20 @@ class Portion:
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``words`` where a seed begins, and which seed."""
-        inside, hashes = words.windows(SEED_WORDS)
         if not len(self.seeds):
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         slots = np.zeros(1 << 20, dtype=bool)
         slots[self.seeds >> np.uint64(44)] = True
-        places = np.flatnonzero(inside & slots[hashes >> np.uint64(44)])
-        which = np.minimum(np.searchsorted(self.seeds, hashes[places]), len(self.seeds) - 1)
-        real = self.seeds[which] == hashes[places]
-        return places[real], which[real]
+        found = []
+        for width in {min(len(item), SEED_WORDS) for item in self.words} - {0}:
+            inside, hashes = words.windows(width)
+            places = np.flatnonzero(inside & slots[hashes >> np.uint64(44)])
+            which = np.minimum(np.searchsorted(self.seeds, hashes[places]), len(self.seeds) - 1)
+            real = self.seeds[which] == hashes[places]
+            found.append((places[real], which[real]))
+        places, which = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(places, kind="stable")
+        return places[order], which[order]
 
 
 def _breakable(first: np.ndarray) -> np.ndarray:
@@ -163,7 +174,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
     One row per document and item, with the alignment's ``score`` (1: every word
     in order).  Capitals and punctuation do not matter.  Null texts contain nothing.
-    Items of fewer than three words, and rows without ``item_id``, take no part.  Repeated rows
+    Items without words, and rows without ``item_id``, take no part.  Repeated rows
     are reported for each.
     """
     sized = benchmark.where("item_id is not null and text is not null").select("item_id", F.lower("text").alias("text"))

@@ -25,8 +25,8 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _LOOSE = np.array([b if chr(b).isalnum() else 0x20 for b in range(128)] + [*range(128, 256)], dtype=np.uint8)
 _FOLDED = np.array([ord(chr(b).lower()) if b < 128 else b for b in _LOOSE.tolist()], dtype=np.uint8)
-#: Longer words are hashed as a whole: sums modulo 2**64 can be equal for long regular strings.
-_LONG_WORD = 64
+#: Longer pieces are digested as a whole: sums modulo 2**64 can be equal for long regular strings.
+_LONG_PIECE = 64
 
 _powers = {}
 
@@ -76,6 +76,14 @@ def byte_hash(data: np.ndarray) -> RollingHash:
     return RollingHash(_BYTE_VALUES[data])
 
 
+def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes that tell the byte strings data[start:end] apart, however long and regular they are."""
+    hashes = byte_hash(data).stretches(starts, ends)
+    for i in np.flatnonzero(ends - starts > _LONG_PIECE).tolist():
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest())
+    return hashes
+
+
 class Words:
     """The words of a batch of texts: maximal runs of bytes that are no white space.
 
@@ -94,10 +102,7 @@ class Words:
         edges = np.flatnonzero(np.diff(space, prepend=True))
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.starts, self.text_starts)
-        self.hashes = byte_hash(self.data).stretches(self.starts, self.ends)
-        for i in np.flatnonzero(self.ends - self.starts > _LONG_WORD).tolist():
-            word = self.data[self.starts[i]:self.ends[i]]
-            self.hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest())
+        self.hashes = piece_hashes(self.data, self.starts, self.ends)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Start word and hash of each window of ``width`` words that lies within one text."""

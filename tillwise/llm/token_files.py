@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import tables
-from tillwise.llm.hashing import byte_hash, joined_bytes, slices
+from tillwise.llm.hashing import joined_bytes, piece_hashes, slices
 
 BLOCK = 256
 #: Of a block's ids, at least this share fits into its packed width.
@@ -165,7 +165,7 @@ class WordwiseEncoder:
         if not len(starts):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(text_starts) - 1, dtype=np.int64)
         ends = np.append(starts[1:], len(data))
-        which, hashes = pd.factorize(byte_hash(data).stretches(starts, ends))
+        which, hashes = pd.factorize(piece_hashes(data, starts, ends))
         if len(self._known) > self.MOST_WORDS:
             self._known.clear()
         keys = hashes.tolist()
