@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -24,9 +25,16 @@ _RECORDS_AT_A_TIME = 5000
 
 
 def parse_file(content: str | None) -> Iterator[list[str]]:
-    """The records of a CSV file, empty lines left out."""
+    """The records of a CSV file, empty lines left out.
+
+    LF and CR LF end a record.  A carriage return alone is text; the parser would end a record
+    there, so a character that the file doesn't have stands in for it.
+    """
     csv.field_size_limit(1 << 30)
-    return (record for record in csv.reader(io.StringIO(content or "", newline="")) if record)
+    content = content or ""
+    stand_in = next(chr(c) for c in range(0xE000, 0x110000) if chr(c) not in content)
+    lines = io.StringIO(re.sub("\r(?!\n)", stand_in, content), newline="\n")
+    return ([field.replace(stand_in, "\r") for field in record] for record in csv.reader(lines) if record)
 
 
 def csv_records(landed: DataFrame) -> DataFrame:
