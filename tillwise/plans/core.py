@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import empty_to_null, parse_date, timestamp_lit, trim_spaces
+from tillwise.operators.membership import maybe_among
 from tillwise.operators.ordering import first_per_key
 from tillwise.operators.rules import (
     FACT_COLUMNS, fact_projection, is_valid, legacy_price, legacy_quantity, type_staged,
     violation_rows,
 )
 from tillwise.plans.marts import DEFAULT_AS_OF, MART_NAMES, mart_builders
-from tillwise.sources.store import Run
+from tillwise.sources.store import Run, shared_root
 from tillwise.sources.tables import STAGED_SALES, read_table
 
 DEFAULT_RUN_TIME = _dt.datetime(2025, 2, 1, 6, 0, 0)
@@ -117,10 +118,15 @@ def new_fact_rows(staged: DataFrame, stored_sales: DataFrame, base_sale_id: int)
     stored nor held by a valid pending row with a lower load_id.  New
     sale ids are ``base_sale_id + load_id``: unique, above every stored id,
     increasing with load_id, and stable under retries.
+
+    The stored ids are read, but only those that may be among the pending ones are
+    shuffled, so the work follows the size of the load.
     """
+    shared_root(staged.sparkSession)
     typed = type_staged(pending(staged))
-    first = first_per_key(typed.where(is_valid()), ["transaction_id"], ["load_id"])
-    fresh = first.join(stored_sales.select("transaction_id"), "transaction_id", "left_anti")
+    first = first_per_key(typed.where(is_valid()), ["transaction_id"], ["load_id"]).checkpoint()
+    stored = maybe_among(stored_sales.select("transaction_id"), first.select("transaction_id"), "transaction_id")
+    fresh = first.join(stored, "transaction_id", "left_anti")
     rows = fact_projection(fresh, F.lit(base_sale_id) + F.col("load_id"))
     return rows, quarantine_rows(typed)
 
