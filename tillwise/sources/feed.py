@@ -106,17 +106,29 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
     return feed.select(*cols, "source_file", "source_line").select(*NORMALIZED_COLUMNS)
 
 
+def files_with_copies(feed: DataFrame) -> DataFrame:
+    """The names of files that have some line more than once.
+
+    Line numbers are marked in bit fields while the feed is read, so hardly anything is shuffled.
+    """
+    line = F.col("source_line")
+    lines = feed.groupBy("source_file", F.bitmap_bucket_number(line)).agg(
+        F.count(line).alias("_lines"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(line))).alias("_different"))
+    return lines.where("_lines > _different").select("source_file").distinct()
+
+
 def accepted_feed_rows(feed: DataFrame, audit: DataFrame) -> DataFrame:
     """Normalized lines of accepted first deliveries, one row per (source_file, source_line).
 
     A repeated delivery puts identical copies of its lines in the feed; they
-    share (source_file, source_line), so one copy of each is kept.  The
-    accepted-file list has one row per file; the join strategy is left to
-    adaptive execution, which broadcasts it only when its measured size is small.
+    share (source_file, source_line), so one copy of each is kept.  Only files that
+    hold copies are shuffled for it.  The accepted-file list has one row per file;
+    the join strategy is left to adaptive execution, which broadcasts it only when its measured size is small.
     """
     accepted = audit.where(F.col("status") == "accepted").select("source_file", "arrived_at")
-    rows = normalize_feed(feed).join(accepted, "source_file", "inner")
-    return rows.dropDuplicates(["source_file", "source_line"])
+    rows, copied = normalize_feed(feed).join(accepted, "source_file", "inner"), files_with_copies(feed)
+    repeated = rows.join(copied, "source_file", "left_semi").dropDuplicates(["source_file", "source_line"])
+    return rows.join(copied, "source_file", "left_anti").unionByName(repeated)
 
 
 def normalized_feed(spark: SparkSession, data_dir: str) -> DataFrame:
