@@ -81,10 +81,10 @@ def delivery_status(feed_files: DataFrame, prior: DataFrame | None = None) -> Da
     )
 
 
-def audit_deliveries(feed_files: DataFrame, feed: DataFrame) -> DataFrame:
+def audit_deliveries(feed_files: DataFrame, feed: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Classify every delivery as accepted, rejected for missing columns, or repeated.
 
-    One row per ``feed_files`` row.  ``rows`` is the file's line count in the
+    ``prior`` deliveries count as in ``delivery_status``.  One row per ``feed_files`` row.  ``rows`` is the file's line count in the
     feed divided by its number of deliveries, since every delivery repeats the
     same lines.  The per-file counts are a partial aggregation of the feed, so
     only one small row per file is shuffled.
@@ -92,7 +92,7 @@ def audit_deliveries(feed_files: DataFrame, feed: DataFrame) -> DataFrame:
     line_counts = feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("_lines"))
     deliveries = feed_files.groupBy("source_file").agg(F.count(F.lit(1)).alias("_deliveries"))
     return (
-        delivery_status(feed_files)
+        delivery_status(feed_files, prior)
         .join(deliveries, "source_file")
         .join(line_counts, "source_file", "left")
         .withColumn("rows", F.expr("coalesce(_lines, 0) div _deliveries").cast("long"))
