@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from corpus_pipeline import free_of_benchmarks
+from corpus_pipeline import free_of_benchmarks, one_of_each
 from tests.llm.rows import documents, invented_texts
 from tillwise.llm import tables
 from tillwise.llm.chat_format import conversation_digests, escape, format_conversations, parse_turns, unescape
@@ -108,8 +108,18 @@ def test_contaminated_documents_go_with_or_without_id(spark, tmp_path):
     item = " ".join(f"wort{i}" for i in range(20))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     table = documents(spark, [item, "a " + item, "clean", "clean too", None], [None, 1, None, 3, None])
+    table = table.withColumn("text_hash", F.lit("own"))
     kept = free_of_benchmarks(spark, table, str(tmp_path))
     assert sorted(str(r.text) for r in kept.collect()) == ["None", "clean", "clean too"] and kept.columns == table.columns
+    assert {r.text_hash for r in kept.collect()} == {"own"}
+
+
+def test_one_of_each_keeps_one_row_of_repeated_ones(spark):
+    long = " ".join(f"wort{i}" for i in range(40))
+    table = documents(spark, [long, long, long, "b", "b", "c", "b", None, None], [1, 1, 2, None, None, 3, 4, None, None])
+    kept = one_of_each(spark, table, "")
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, long), (3, "c"), (4, "b"), (None, "b"), (None, None)], key=str)
+    assert kept.columns == table.columns
 
 
 def test_alignment_scores_like_the_full_table():

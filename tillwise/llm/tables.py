@@ -36,3 +36,11 @@ def settled(df: DataFrame, rows: int | None = None) -> DataFrame:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path for new files, in the folder that all executors share."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -75,7 +75,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` best ``candidates`` of every query, both given as ``vec_id`` and ``terms`` (whole numbers).
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.  Ties go to the
-    smaller ``vec_id``, and rows with the query's own id never count.  Queries have
+    smaller ``vec_id``, and rows with the query's own id never count.  Candidates that repeat a
+    ``vec_id`` are ranked for each row, and queries that repeat one are ranked together.  Queries have
     fewer rows if there are fewer candidates.  Rows whose ``vec_id`` or ``terms`` is
     null take no part.  Missing components of shorter vectors count as 0.  Sums
     must fit into 64 bits, with room for the number of rows in a block.
