@@ -29,22 +29,31 @@ LEAST_QUALITY = 0.7
 def good_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the classifier accepts; it learns from those that have labels."""
     network = fit_on_labels(documents, tables.read(spark, data_dir, "labels"))
-    scored = score_quality(documents, network, "_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).select(documents.columns)
+    score = tables.free_name(documents, "score")
+    return score_quality(documents, network, score).where(F.col(score) >= LEAST_QUALITY).select(documents.columns)
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Of each class of near duplicates, the document with the smallest id.  Documents without an id stay."""
+    """Of each class of near duplicates, the document with the smallest id.
+
+    Of rows that repeat an id with the same text, or have no id and the same text, one stays.
+    """
     copies = near_duplicate_classes(documents).where("class_id != doc_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    kept = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    repeated = tables.settled(documents.groupBy("doc_id").count().where("count > 1").select(F.struct("doc_id").alias("id")))
+    if repeated.isEmpty():
+        return kept
+    again = F.struct("doc_id").eqNullSafe(F.col("id"))
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def free_of_benchmarks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that contain no benchmark item.  They are told apart by their text, so they need no id."""
-    keyed = documents.withColumn("_text_hash", F.xxhash64("text"))
-    found = find_benchmark_items(keyed.select(F.col("_text_hash").alias("doc_id"), "text"), tables.read(spark, data_dir, "benchmark"))
-    found = tables.settled(found.select(F.col("doc_id").alias("_text_hash")))
-    return keyed.join(found, "_text_hash", "left_anti").select(documents.columns)
+    key = tables.free_name(documents, "text_hash")
+    keyed = documents.withColumn(key, F.xxhash64("text"))
+    found = find_benchmark_items(keyed.select(F.col(key).alias("doc_id"), "text"), tables.read(spark, data_dir, "benchmark"))
+    found = tables.settled(found.select(F.col("doc_id").alias(key)))
+    return keyed.join(found, key, "left_anti").select(documents.columns)
 
 
 def mixed(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
