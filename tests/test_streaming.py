@@ -18,7 +18,7 @@ from tillwise.plans.marts import monthly_category_revenue
 from tillwise.sources.tables import read_table, stream_table
 from tillwise.sources.feed import delivery_status, normalize_feed
 from tillwise.streaming.core_merge import merge_stream
-from tillwise.streaming.feed_ingest import ingest_deliveries
+from tillwise.streaming.feed_ingest import feed_stream_ingest, ingest_deliveries
 from tillwise.streaming.first_rows import first_transactions
 from tillwise.streaming.mart_stream import category_revenue_stream
 
@@ -127,3 +127,29 @@ def test_streams_start_with_nothing_to_load(spark, odd, tmp_path):
     lines = {(r.source_file, r.source_line) for r in feed.join(status.where("status = 'accepted'"), "source_file").collect()}
     assert {(r.source_file, r.source_line) for r in loaded.collect()} == lines
     assert sorted(r.load_id for r in loaded.collect()) == list(range(1, len(lines) + 1))
+
+
+def test_deliveries_are_numbered_by_arrival_and_a_restart_goes_on(spark, odd, tmp_path):
+    feed, files = read_table(spark, odd, "retail_feed"), read_table(spark, odd, "feed_files")
+    accepted = {r.source_file: r.arrived_at for r in delivery_status(files).where("status = 'accepted'").collect()}
+    times = sorted(r.arrived_at for r in files.collect())
+    cut, middle = times[len(times) // 2], times[len(times) // 4]
+    feed.write.parquet(str(tmp_path / "retail_feed"))
+
+    def land(rows):
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed_files"))
+
+    def expected(upto):
+        lines = {(accepted[r.source_file], r.source_file, r.source_line) for r in feed.collect() if accepted.get(r.source_file, upto) < upto}
+        return {place[1:]: i for i, place in enumerate(sorted(lines), 1)}
+
+    def loaded():
+        return {(r.source_file, r.source_line): r.load_id for r in feed_stream_ingest(spark, str(tmp_path)).collect()}
+
+    # The files land in the reverse order of the deliveries in them.
+    land(files.where((F.col("arrived_at") >= middle) & (F.col("arrived_at") < cut)))
+    land(files.where(F.col("arrived_at") < middle))
+    assert loaded() == expected(cut)
+    land(files.where(F.col("arrived_at") >= cut))
+    assert loaded() == expected(times[-1].replace(year=9999))
+    assert loaded() == expected(times[-1].replace(year=9999))

@@ -8,8 +8,7 @@ memory per group is fixed whatever the group's size:
   one sketch per product and month instead of every sale;
 * medians and quantiles: Greenwald-Khanna summaries (``percentile_approx``)
   with a rank error of 1/10000 of the group size;
-* heavy hitters: a partial count per product (the exact answer is within any
-  error bound and costs one row per product);
+* heavy hitters: a frequent-items sketch of fixed size;
 * the stratified sample: a seeded hash of the sale id compared with the
   sampling rate, so it needs no shuffle and draws the same rows on every run
   and any partitioning.
@@ -17,6 +16,8 @@ memory per group is fixed whatever the group's size:
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +55,16 @@ def approx_product_median_price(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, threshold: float = 0.005) -> DataFrame:
-    """Products holding at least ``threshold`` of all sale rows with a product."""
+    """Products holding at least ``threshold`` of all sale rows with a product, in one pass.
+
+    The sketch follows so many products that it overstates a count by less than a tenth of the threshold.  So no
+    product above it is missed, and none is listed that holds less than nine tenths of it.
+    """
     sales = read_table(spark, data_dir, "core_sales").where(F.col("product_id").isNotNull())
-    counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = counts.agg(F.sum("est_rows")).first()[0] or 0
-    return counts.where(F.col("est_rows") >= F.lit(threshold * total)).select(
-        "product_id", F.col("est_rows").cast("long"))
+    most, followed = ceil(1.2 / threshold), ceil(35 / threshold)
+    found = sales.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(product_id, {most}, {followed})").alias("top"))
+    return found.select("total", F.inline("top").alias("product_id", "est_rows")).where(
+        F.col("est_rows") >= threshold * F.col("total")).select("product_id", "est_rows")
 
 
 def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,18 +30,18 @@ DATE_FEED_FIELDS = ("transaction_date",)
 
 
 def late_arriving_rows(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
-    """Per first delivery: rows, rows without a usable date, rows dated long before arrival."""
+    """Per first delivery, empty ones included: rows, rows without a usable date, rows dated long before arrival."""
     feed = read_table(spark, data_dir, "retail_feed")
     files = read_table(spark, data_dir, "feed_files")
     first = audit_deliveries(files, feed).where(F.col("delivery") == 1).select("source_file", "arrived_at")
     lines = feed.select("source_file", "source_line", "transaction_date").dropDuplicates(
         ["source_file", "source_line"])
-    dated = (lines.join(first, "source_file")
+    dated = (first.join(lines, "source_file", "left")
              .withColumn("_date", parse_date("transaction_date"))
              .withColumn("_lag", F.datediff(F.to_date("arrived_at"), F.col("_date"))))
     return (dated.groupBy("source_file", "arrived_at")
-            .agg(F.count(F.lit(1)).cast("long").alias("rows"),
-                 F.count_if(F.col("_date").isNull()).cast("long").alias("unparsable_dates"),
+            .agg(F.count("source_line").alias("rows"),
+                 F.count_if(F.col("source_line").isNotNull() & F.col("_date").isNull()).cast("long").alias("unparsable_dates"),
                  F.count_if(F.col("_lag") > late_days).cast("long").alias("late_rows"),
                  F.max("_lag").cast("int").alias("max_lag_days")))
 
@@ -267,10 +267,10 @@ LATE_ARRIVING_ROWS_SQL = f"""
 WITH audit AS ({FEED_FILE_AUDIT_SQL}),
 firsts AS (SELECT source_file, arrived_at FROM audit WHERE delivery = 1),
 lines AS (SELECT DISTINCT ON (source_file, source_line) source_file, source_line, transaction_date FROM retail_feed),
-d AS (SELECT l.source_file, f.arrived_at, {_date_sql('l.transaction_date')} AS sd
-      FROM lines l JOIN firsts f ON l.source_file = f.source_file)
-SELECT source_file, arrived_at, count(*)::BIGINT AS rows,
-       count(*) FILTER (WHERE sd IS NULL)::BIGINT AS unparsable_dates,
+d AS (SELECT f.source_file, f.arrived_at, l.source_line, {_date_sql('l.transaction_date')} AS sd
+      FROM firsts f LEFT JOIN lines l ON l.source_file = f.source_file)
+SELECT source_file, arrived_at, count(source_line)::BIGINT AS rows,
+       count(source_line) FILTER (WHERE sd IS NULL)::BIGINT AS unparsable_dates,
        count(*) FILTER (WHERE CAST(arrived_at AS DATE) - sd > 30)::BIGINT AS late_rows,
        CAST(max(CAST(arrived_at AS DATE) - sd) AS INTEGER) AS max_lag_days
 FROM d GROUP BY 1, 2

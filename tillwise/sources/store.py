@@ -60,6 +60,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """The full path with the length and modification time of a file, both 0 for a folder."""
+    fs, jpath = _fs(spark, path)
+    status = fs.getFileStatus(jpath)
+    of_file = (status.getLen(), status.getModificationTime()) if status.isFile() else (0, 0)
+    return (status.getPath().toString(), *of_file)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
