@@ -10,6 +10,7 @@ import random
 from decimal import Decimal
 from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators.median import exact_median, group_rank, top_k_sum
@@ -28,7 +29,9 @@ def _rows(seed: int = 3):
     return rows
 
 
-def test_exact_median_matches_brute_force(spark):
+@pytest.mark.parametrize("values_per_bucket", [500_000, 20])
+def test_exact_median_matches_brute_force(spark, monkeypatch, values_per_bucket):
+    monkeypatch.setattr("tillwise.operators.median.VALUES_PER_BUCKET", values_per_bucket)
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, v decimal(10,2)")
     got = {r["k"]: r["m"] for r in exact_median(df, ["k"], "v", out="m", scale=3,
@@ -41,7 +44,9 @@ def test_exact_median_matches_brute_force(spark):
     assert got == want
 
 
-def test_group_rank_and_top_k_sum(spark):
+@pytest.mark.parametrize("values_per_bucket", [500_000, 3])
+def test_group_rank_and_top_k_sum(spark, monkeypatch, values_per_bucket):
+    monkeypatch.setattr("tillwise.operators.median.VALUES_PER_BUCKET", values_per_bucket)
     rows = _rows(5)
     df = spark.createDataFrame(rows, "k string, v decimal(10,2)")
     ranked = group_rank(df, ["k"], "v", out="r", descending=True).collect()

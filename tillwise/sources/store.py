@@ -23,6 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 PUBLISHED_MARKER = "_PUBLISHED"
+#: When a table is spread over so many runs, the next one gathers what they added.
+MOST_PARTS = 30
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -68,6 +70,12 @@ def file_version(spark: SparkSession, path: str) -> tuple[str, int, int]:
     return (status.getPath().toString(), *of_file)
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes in all files of a folder."""
+    fs, jpath = _fs(spark, path)
+    return fs.getContentSummary(jpath).getLength()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -119,9 +127,18 @@ class Run:
         """Extend the stored ``table`` by ``added`` without writing the stored rows again.
 
         The run holds only the new rows, and its marker names the files of the
-        others.  ``stored`` has to come from Parquet files.
+        others.  ``stored`` has to come from Parquet files.  Once many runs have extended a table, what
+        they added is written again into few files; the largest part stays as it is.
         """
-        self.extended[table] = sorted(stored.inputFiles())
+        parts: dict[str, list[str]] = {}
+        for file in stored.inputFiles():
+            parts.setdefault(file.rpartition("/")[0], []).append(file)
+        if len(parts) > MOST_PARTS:
+            largest = parts.pop(max(parts, key=lambda folder: folder_size(self.spark, folder)))
+            small = self.spark.read.parquet(*sorted(sum(parts.values(), [])))
+            gathered = self.write(small.select(*added.columns), f"{table}_gathered")
+            parts = {"": [*largest, *gathered.inputFiles()]}
+        self.extended[table] = sorted(sum(parts.values(), []))
         self.write(added, table)
         return self.read(table)
 
