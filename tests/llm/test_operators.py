@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import free_of_benchmarks, one_of_each
 from tests.llm.rows import documents, invented_texts
-from tillwise.llm import tables
+from tillwise.llm import tables, vector_search
 from tillwise.llm.chat_format import conversation_digests, escape, format_conversations, parse_turns, unescape
 from tillwise.llm.decontamination import align, find_benchmark_items
 from tillwise.llm.hashing import byte_hash
@@ -164,7 +164,9 @@ def test_every_text_gets_a_score(spark):
     assert 0 <= fit([], []).scores([b"anything"])[0] <= 1
 
 
-def test_top_k_matches_brute_force(spark):
+@pytest.mark.parametrize("block_bytes", [vector_search.BLOCK_BYTES, 10 * 8 * 8])
+def test_top_k_matches_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(vector_search, "BLOCK_BYTES", block_bytes)
     random = np.random.default_rng(3)
     vectors = {i: random.integers(-3, 4, 8).tolist() for i in range(300)}
     odd = [(1000, None), (1001, [None] * 8), (1002, [float("nan")] * 8), (1003, [float("inf")] * 8)]

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import tables
 
-BLOCK_ROWS = 4096
+#: Every row is copied to each block of the other side, so blocks are as large as a task can hold:
+#: so many rows, or fewer if their components would take more than so many bytes.
+BLOCK_ROWS = 32_768
+BLOCK_BYTES = 32 * 2**20
 LEAST_BLOCKS = 16
-_ROWS_AT_A_TIME = 64
+_SCORES_AT_A_TIME = 2**18
 
 
 def scaled_integers(vector: Column, factor: int = 64) -> Column:
@@ -42,8 +45,9 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.nda
     queries, postings = queries.astype(kind), postings.astype(kind)
     n, rows, found, scores = len(ids), [], [], []
     rank = np.arange(n - 1, -1, -1, dtype=np.int64)
-    for start in range(0, len(queries), _ROWS_AT_A_TIME):
-        some = queries[start:start + _ROWS_AT_A_TIME]
+    at_a_time = max(_SCORES_AT_A_TIME // max(n, 1), 1)
+    for start in range(0, len(queries), at_a_time):
+        some = queries[start:start + at_a_time]
         total = np.zeros((len(some), n), dtype=kind)
         for term in np.flatnonzero(some.any(axis=0)):
             using = np.flatnonzero(some[:, term])
@@ -82,7 +86,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
     must fit into 64 bits, with room for the number of rows in a block.
     """
     queries, candidates = (d.select("vec_id", "terms").where("vec_id is not null and terms is not null") for d in (queries, candidates))
-    blocks = [max(least, ceil(d.count() / BLOCK_ROWS)) for d, least in ((queries, 1), (candidates, LEAST_BLOCKS))]
+    sizes = [d.agg(F.count("*"), F.max(F.size("terms"))).first() for d in (queries, candidates)]
+    widest = max(width or 1 for _, width in sizes)
+    block_rows = max(min(BLOCK_ROWS, BLOCK_BYTES // (8 * widest)), 1)
+    blocks = [max(least, ceil(rows / block_rows)) for (rows, _), least in zip(sizes, (1, LEAST_BLOCKS))]
     own = [F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in blocks]
     all_blocks = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in blocks]
     met = queries.select(F.lit(True).alias("query"), "vec_id", "terms", own[0].alias("a"), all_blocks[1].alias("b")).unionByName(
