@@ -7,7 +7,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillwise.plans import dependencies
 from tillwise.plans.dependencies import find_dependencies
 
 
@@ -54,3 +56,26 @@ def test_finds_what_trying_every_set_finds(spark, n, seed):
     assert len(got) == len(set(got)) and set(got) == every_set(rows, columns)
     if n == 400:
         assert {("product", "category"), ("product,quantity", "total")} <= {r[1:3] for r in got}
+
+
+@pytest.mark.parametrize("dealing, frequent", [(2, 30), (10, 1000), (5, 40)])
+def test_large_tables_are_counted_in_parts(spark, monkeypatch, dealing, frequent):
+    """Limits are lowered, so that these few rows are dealt into parts and have frequent values."""
+    monkeypatch.setattr(dependencies, "PART_ROWS", 100)
+    monkeypatch.setattr(dependencies, "DEALING_VALUES", dealing)
+    monkeypatch.setattr(dependencies, "FREQUENT_ROWS", frequent)
+    columns = ["ticket", "product", "category", "quantity", "total", "member"]
+    rows = list(made_up_sales(400, 1))
+    got = [tuple(r) for r in find_dependencies(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)), columns).collect()]
+    assert len(got) == len(set(got)) and set(got) == every_set(rows, columns)
+
+
+def test_rows_are_not_shuffled_for_each_set(spark):
+    """However many sets there are, the rows move once for each column that deals them."""
+    rows = spark.range(3000).select(*[F.xxhash64(F.lit(i), F.col("id") % n).alias(f"c{i}") for i, n in enumerate((700, 500, 7, 3))])
+    counter = dependencies.GroupCounter(rows, 3000)
+    sets = [frozenset(x) for n in (2, 3) for x in combinations(rows.columns, n)]
+    first = counter.groups(sets)
+    dealt = dict(counter._dealt)
+    assert counter.groups(sets) == first and counter._dealt == dealt and set(dealt) == {"c0", "c1"}
+    assert first[frozenset(["c0", "c2"])] == (700, 3000) and first[frozenset(["c2", "c3"])] == (21, 3000)
