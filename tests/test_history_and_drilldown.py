@@ -70,6 +70,15 @@ def test_subtotals_count_transactions_with_several_rows_once(spark):
     assert tuple(found["", None])[5:] == (2, 1, 1) and tuple(found["category", "B"])[5:] == (2, None, 1)
 
 
+def test_members_are_counted_without_repeating_rows_for_levels(spark):
+    rows = spark.createDataFrame([("a", None, "x", None, 1), ("a", "2024", "x", None, 1), ("b", None, "x", "p", 2), ("b", None, "x", "p", None)],
+                                 "category string, month string, sales_channel string, payment_method string, who int")
+    counted = drilldown.different_at_every_level(rows, "who", "n")
+    assert "Expand" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    # Both are in the total, the channel, the missing month, and that month in the channel.
+    assert sorted(r.n for r in counted.collect())[-5:] == [1, 2, 2, 2, 2]
+
+
 def test_lowest_level_equals_the_channel_mart(spark, sf001):
     level = drilldown.sales_subtotals(spark, sf001).where("level = 'category,month,sales_channel'")
     mart = sales_channel_summary_query(spark, sf001)

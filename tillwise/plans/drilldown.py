@@ -94,33 +94,53 @@ def every_level(rows: DataFrame, measures: list[Column]) -> DataFrame:
     return rows.cube(*LEVELS).agg(name.alias("level"), *measures)
 
 
+def _level_key(level: Column, values: dict[str, Column]) -> Column:
+    """A hash for one combination of values at a level; dimensions outside the level are not in ``values`` or NULL."""
+    known = [values.get(x, F.lit(None)) for x in LEVELS]
+    return F.xxhash64(level, *(part for value in known for part in (value.isNull(), value)))
+
+
+def different_at_every_level(rows: DataFrame, member: str, name: str) -> DataFrame:
+    """How many different values ``member`` has for each combination (``key``) at every level, NULL aside.
+
+    All cells of one value are brought together once, and its combinations at each level follow from
+    them, so rows are not repeated for the levels before they are shuffled.
+    """
+    def at(level: tuple[str, ...]) -> Column:
+        return F.transform("cells", lambda cell: _level_key(F.lit(",".join(level)), {x: cell[x] for x in level}))
+
+    held = rows.where(F.col(member).isNotNull()).groupBy(member).agg(F.collect_set(F.struct(*LEVELS)).alias("cells"))
+    levels = [at(level) for n in range(len(LEVELS) + 1) for level in combinations(LEVELS, n)]
+    return held.select(F.explode(F.flatten(F.array(*map(F.array_distinct, levels)))).alias("key")).groupBy("key").agg(F.count("*").alias(name))
+
+
 def subtotals(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Transactions, revenue and different customers at all 16 levels of category, month, channel and payment method.
 
     Revenue adds up, and so do transactions whose rows agree in all four dimensions, so both are
     summed once and only those few sums are repeated for the levels.  Other transactions, and
-    customers, are counted one by one for each level, from rows without repeats.
+    customers, are counted from the cells that each has.
     """
     cells = with_category(sales, products).withColumns({"month": month_start("date"), "sales_channel": sales_channel()})
     cell = F.struct(*LEVELS)
     spread = F.min(cell) != F.max(cell)
     ids = cells.groupBy("transaction_id").agg(F.min(cell).alias("cell"), spread.alias("several"))
     alone = ids.where(~F.col("several")).groupBy("cell").agg(F.count("transaction_id").alias("n")).select("cell.*", "n")
-    several = cells.join(ids.where("several"), "transaction_id", "left_semi").select(*LEVELS, "transaction_id").distinct()
+    several = cells.join(ids.where("several"), "transaction_id", "left_semi").select(*LEVELS, "transaction_id")
     money = cells.groupBy(*LEVELS).agg(F.sum(line_amount()).alias("money"))
-    people = cells.select(*LEVELS, "customer_id").distinct()
     parts = {
         "revenue": every_level(money, [F.sum("money").cast("decimal(31,2)").alias("revenue")]),
         "alone": every_level(alone, [F.sum("n").alias("alone")]),
-        "several": every_level(several, [F.count_distinct("transaction_id").alias("several")]),
-        "people": every_level(people, [F.count_distinct("customer_id").alias("unique_customers")]),
+        "several": different_at_every_level(several, "transaction_id", "several"),
+        "people": different_at_every_level(cells, "customer_id", "unique_customers"),
     }
-    keys, joined = ("level", *LEVELS), parts["revenue"].alias("revenue")
-    for name in ("alone", "several", "people"):
-        same = [F.col(f"revenue.{k}").eqNullSafe(F.col(f"{name}.{k}")) for k in keys]
-        joined = joined.join(parts[name].alias(name), reduce(and_, same), "left")
-    transactions = F.coalesce("alone.alone", F.lit(0)) + F.coalesce("several.several", F.lit(0))
-    return joined.select(*(f"revenue.{k}" for k in keys), transactions.cast("long").alias("transactions"), "revenue.revenue",
+    keys = ("level", *LEVELS)
+    same = [F.col(f"revenue.{k}").eqNullSafe(F.col(f"alone.{k}")) for k in keys]
+    joined = parts["revenue"].alias("revenue").join(parts["alone"].alias("alone"), reduce(and_, same), "left").select("revenue.*", "alone")
+    joined = joined.withColumn("key", _level_key(F.col("level"), {x: F.col(x) for x in LEVELS}))
+    joined = joined.join(parts["several"], "key", "left").join(parts["people"], "key", "left")
+    transactions = F.coalesce("alone", F.lit(0)) + F.coalesce("several", F.lit(0))
+    return joined.select(*keys, transactions.cast("long").alias("transactions"), "revenue",
                          F.coalesce("unique_customers", F.lit(0)).alias("unique_customers"))
 
 
