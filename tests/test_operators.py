@@ -6,6 +6,7 @@ ties and a single-row group.
 
 from __future__ import annotations
 
+import os
 import random
 from decimal import Decimal
 from statistics import median
@@ -76,6 +77,14 @@ def test_sequence_ids_follow_the_order(spark):
     assert sorted(got) == expected
 
 
+def test_numbered_rows_are_stored_in_columns(spark):
+    df = spark.range(50_000).select("id", F.lit("the same long text in every row " * 10).alias("text"))
+    numbered = sequence_ids(df, ["id"], "n").select("n")
+    files = [f.removeprefix("file:") for f in numbered.inputFiles()]
+    assert files and sum(map(os.path.getsize, files)) < 2_000_000
+    assert "text" not in numbered._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
 def test_first_per_key_and_ordered_lag(spark):
     rows = [("a", 3, "x"), ("a", 1, "y"), ("a", 2, "y"), ("b", 5, "z"), (None, 1, "n")]
     rows += [("hot", i, "c" if i % 50 < 25 else "d") for i in range(1000)]
