@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.median import exact_median, group_rank, top_k_sum
 from tillwise.operators.ordering import first_per_key, ordered_lag, sequence_ids
+from tillwise.plans.ingest import FEED_ORDER, numbered_feed_rows
+from tillwise.sources.tables import read_table
 
 
 def _rows(seed: int = 3):
@@ -101,3 +103,10 @@ def test_first_per_key_and_ordered_lag(spark):
         for o, c in seq:
             assert lagged[(k, o)] == prev
             prev = c
+
+
+def test_numbering_moves_only_the_columns_to_keep(spark, sf001):
+    feed, files = read_table(spark, sf001, "retail_feed"), read_table(spark, sf001, "feed_files")
+    few, every = (numbered_feed_rows(feed, files, **more) for more in ({"keep": ("transaction_id",)}, {}))
+    assert few.columns == [*FEED_ORDER, "transaction_id", "load_id"]
+    assert few.exceptAll(every.select(*few.columns)).isEmpty() and few.count() == every.count()

@@ -86,10 +86,13 @@ def feed_duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame
     """Transaction ids loaded more than once: line copies versus conflicting versions, files, staged ids."""
     feed = read_table(spark, data_dir, "retail_feed")
     files = read_table(spark, data_dir, "feed_files")
-    rows = numbered_feed_rows(feed, files).where(F.col("transaction_id").isNotNull())
     values = ["transaction_id", "customer_id", "category", "product_id", "price", "quantity",
               "total_spent", "payment_method", "location", "date", "discount"]
-    per_version = (rows.groupBy(*values)
+    # Two 64-bit hashes stand for a version, so that lines are moved without their texts.
+    given = [x for c in values for x in (F.col(c).isNull(), F.col(c))]
+    version = F.struct(*(F.xxhash64(F.lit(seed), *given) for seed in (1, 2))).alias("_version")
+    rows = numbered_feed_rows(feed, files, keep=("transaction_id", version)).where(F.col("transaction_id").isNotNull())
+    per_version = (rows.groupBy("transaction_id", "_version")
                    .agg(F.count(F.lit(1)).alias("_n"), F.min("load_id").alias("_first"))
                    .groupBy("transaction_id")
                    .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("versions"),
