@@ -74,8 +74,17 @@ def test_classes_match_all_pairs(spark, monkeypatch, texts, chunk):
 def test_common_shingles_are_counted_in_all_documents(spark):
     # The first part of the table has the phrase in one document of 200, the others in 15 each.
     texts = ["one phrase that many share" if i % 200 < (1 if i < 200 else 15) else f"text {i}" for i in range(800)]
-    found, weights = common_shingles(documents(spark, texts).coalesce(4))
-    assert len(found) == 1 and weights[0] == pytest.approx(1 + np.log(800 / 46) / np.log(20))
+    common = common_shingles(documents(spark, texts).coalesce(4))
+    _, found, counts = shingles(pa.array([texts[0], "text 1"]))
+    assert weigh(found, counts, common) == pytest.approx([1 + np.log(800 / 46) / np.log(800), 2])
+
+
+def test_every_further_document_lowers_a_weight(spark):
+    texts = [f"shared by {n} of these texts" for n in (1, 2, 4, 30) for _ in range(n)] + [f"text {i}" for i in range(963)]
+    common = common_shingles(documents(spark, texts))
+    first, found, counts = shingles(pa.array([f"shared by {n} of these texts" for n in (1, 2, 4, 30)]))
+    weights = weigh(found, counts, common)[first]
+    assert weights == pytest.approx([1 + np.log(1000 / n) / np.log(1000) for n in (1, 2, 4, 30)])
 
 
 def test_samples_agree_as_often_as_sets_are_similar():

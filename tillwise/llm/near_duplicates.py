@@ -1,8 +1,9 @@
 """Finding near-duplicate documents by weighted MinHash.
 
-A document is the weighted set of its five-word shingles.  A shingle counts as
-often as it occurs, and less if it is common: the weight falls from 2 to 1 as a
-shingle's share of all documents rises from a twentieth to one.  Two documents are near
+A document is the set of its five-word shingles, weighted by TF-IDF.  A shingle counts as
+often as it occurs, times its inverse document frequency, which falls with the logarithm of the
+number of documents that hold it: from 2 for one document to 1 for all.  Were it to fall to 0, a
+single edit would outweigh all that a large group of copies shares.  Two documents are near
 duplicates if their weighted Jaccard similarity is 0.8 or more.
 
 1. Improved consistent weighted sampling draws 60 samples from each document, such
@@ -39,12 +40,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 15, 4
 SAMPLES = BANDS * ROWS
-#: Shingles in a larger share of all documents than this count less.
-COMMON_SHARE = 0.05
-#: A task reports a shingle at first only if this share of its documents has it, so
-#: what is reported falls short by less than this share.
-COUNTED_SHARE = 0.01
-_COUNTED_AT_A_TIME = 1 << 22
+#: Size of each of the two tables that count the documents of every shingle, and of the parts that they are added up in.
+_PLACES, _BLOCK_PLACES = 1 << 19, 1 << 12
 #: Pairs whose samples agree less than this are not worth verifying: three standard
 #: deviations below the similarity asked for.
 PROPOSED = SIMILARITY - 3 * (SIMILARITY * (1 - SIMILARITY) / SAMPLES) ** 0.5
@@ -73,64 +70,58 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, keys & np.uint64((1 << 48) - 1), counts
 
 
-def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that more than ``COMMON_SHARE`` of all documents hold, in order, and their weights.
+def common_shingles(documents: DataFrame) -> np.ndarray:
+    """Inverse document frequencies, two for each shingle, in the places that ``_places`` gives.
 
-    A first pass finds the few shingles that may be so common, a second one counts them
-    in all documents.  There are never more such shingles than 1 / ``COMMON_SHARE`` times
-    an average document has.
+    Shingles are counted by their hash in two tables of a fixed size, as feature hashing does.  What other
+    shingles add to a place on average is taken off, and documents up to three standard deviations of
+    it count as one.  That is far less than a thousandth of all documents in any table that is not tiny.
     """
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, rows = [], 0, 0
+        n = np.zeros(2 * _PLACES, dtype=np.int64)
+        for batch in slices(batches, "text"):
+            n += np.bincount(_places(shingles(batch.column("text"))[1]).ravel(), minlength=len(n))
+        if n.any():
+            blocks = n.astype(np.int32).reshape(-1, _BLOCK_PLACES)
+            yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks)), "n": pa.array([x.tobytes() for x in blocks], pa.binary())})
+
+    def added(rows: pd.DataFrame) -> pd.DataFrame:
+        n = np.zeros(_BLOCK_PLACES, dtype=np.int64)
+        for x in rows["n"]:
+            n += np.frombuffer(x, dtype=np.int32)
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "n": [n.tobytes()], "held": [n.sum()]})
+
+    total = documents.count()
+    counts = tables.settled(documents.select("text").mapInArrow(counted, "block long, n binary").groupBy("block").applyInPandas(
+        added, "block long, n binary, held long"))
+    others = (counts.agg(F.sum("held")).first()[0] or 0) / (2 * _PLACES)
+    least = max(1.0, 3 * others ** 0.5)
+
+    def weighted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.rint(np.frombuffer(n, dtype=np.int64) - others) for n in batch.column("n").to_pylist()]
+            weights = [(1 + np.log(total / np.clip(n, least, total)) / log(total / least)).astype(np.float32).tobytes() for n in found]
+            yield pa.RecordBatch.from_pydict({"block": batch.column("block"), "weights": pa.array(weights, pa.binary())})
 
-        def report() -> pa.RecordBatch:
-            found, n = np.unique_counts(np.sort(np.concatenate(held)))
-            often = n >= rows * COUNTED_SHARE
-            return pa.RecordBatch.from_pydict({"shingle": pa.array(np.append(found[often].astype(np.int64), -1)),
-                                               "n": pa.array(np.append(n[often], rows))})
+    frequencies = np.full((2 * _PLACES // _BLOCK_PLACES, _BLOCK_PLACES), 2, dtype=np.float32)
+    if total > least:
+        for row in counts.select("block", "n").mapInArrow(weighted, "block long, weights binary").collect():
+            frequencies[row["block"]] = np.frombuffer(row["weights"], dtype=np.float32)
+    return frequencies.ravel()
 
-        for batch in slices(batches, "text"):
-            held.append(shingles(batch.column("text"))[1])
-            size, rows = size + len(held[-1]), rows + batch.num_rows
-            if size > _COUNTED_AT_A_TIME:
-                yield report()
-                held, size, rows = [], 0, 0
-        if rows:
-            yield report()
-
-    counts = documents.select("text").mapInArrow(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    counts = tables.settled(counts)
-    total = (counts.where("shingle = -1").first() or [0, 0])[1]
-    likely = counts.where((F.col("shingle") >= 0) & (F.col("n") > total * (COMMON_SHARE - COUNTED_SHARE))).select("shingle").collect()
-    likely = np.sort(np.array([row["shingle"] for row in likely], dtype=np.uint64))
-    held_by = _documents_with(documents, likely)
-    common = held_by > total * COMMON_SHARE
-    return likely[common], 1 + np.log(total / held_by[common]) / log(1 / COMMON_SHARE)
-
-
-def _documents_with(documents: DataFrame, wanted: np.ndarray) -> np.ndarray:
-    """How many documents hold each of the ``wanted`` shingles, which are in order."""
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(len(wanted), dtype=np.int64)
-        for batch in slices(batches, "text"):
-            found = shingles(batch.column("text"))[1]
-            at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
-            n += np.bincount(at[wanted[at] == found], minlength=len(wanted))
-        yield pa.RecordBatch.from_pydict({"at": np.arange(len(wanted)), "n": n})
 
-    n = np.zeros(len(wanted), dtype=np.int64)
-    if len(wanted):
-        for row in documents.select("text").mapInArrow(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
-            n[row["at"]] = row["n"]
-    return n
+def _places(found: np.ndarray) -> np.ndarray:
+    """Where the tables of document frequencies have each shingle, one row for each of the two tables."""
+    hashed = mix(found, 3)
+    return np.stack([hashed & np.uint64(_PLACES - 1), (hashed >> np.uint64(32) & np.uint64(_PLACES - 1)) + np.uint64(_PLACES)]).astype(np.int64)
+
 
+def weigh(found: np.ndarray, counts: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """TF-IDF of shingles: how often the text has each, times its inverse document frequency.
 
-def weigh(found: np.ndarray, counts: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    weights = np.full(len(found), 2.0)
-    if len(common[0]):
-        at = np.minimum(np.searchsorted(common[0], found), len(common[0]) - 1)
-        weights = np.where(common[0][at] == found, common[1][at], weights)
-    return weights * counts
+    A place may be shared with a more frequent shingle, so the rarer reading of the two holds.
+    """
+    return common[_places(found)].max(axis=0).astype(np.float64) * counts
 
 
 @functools.cache
@@ -229,7 +220,7 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
-def _shingle_sets(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _shingle_sets(documents: DataFrame, common: np.ndarray) -> DataFrame:
     """``id``, ``elements`` and ``weights`` of each document's shingle set."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
