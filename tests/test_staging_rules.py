@@ -54,6 +54,13 @@ def test_typed_values_of_valid_rows(spark):
     assert typed[4]["t_date"] == dt.date(2024, 12, 31)
 
 
+def test_typing_is_compiled(spark, capsys):
+    capsys.readouterr()
+    type_staged(_staged(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "lambda" not in plan and all("*(" in line for line in plan.splitlines() if "Project" in line)
+
+
 def test_legacy_typing(spark):
     df = spark.createDataFrame([("-5.0", "4.0"), ("$7.00", "2 pcs"), ("1.2.3", "-2"), ("", ""),
                                 ("123456789.00", "99999999999"), (None, None)], "p string, q string")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import timestamp_lit
 from tillwise.operators.ordering import sequence_ids
-from tillwise.operators.repair import repair_prices
+from tillwise.operators.repair import ratio_repair, repair_prices
 from tillwise.operators.rules import FACT_COLUMNS
 from tillwise.plans.core import (
     DEFAULT_RUN_TIME, build_products, max_sale_id, new_fact_rows, pending, staging_as_text, upsert_products,
@@ -62,9 +62,9 @@ def load_day(spark: SparkSession, feed: DataFrame, feed_files: DataFrame, root:
     run.write(counts if prior is None else counts.unionByName(prior).groupBy("source_file").agg(F.max("deliveries").alias("deliveries")), "delivered")
 
     highest = staged.agg(F.max("load_id")).first()[0] or 0
-    numbered = sequence_ids(accepted_feed_rows(feed, deliveries), FEED_ORDER, "load_id", highest + 1)
+    numbered = sequence_ids(ratio_repair(accepted_feed_rows(feed, deliveries)), FEED_ORDER, "load_id", highest + 1)
     run.append(staging_as_text(staged_rows(repair_prices(numbered), timestamp_lit(run_time))), stored_staging, "staging")
-    waiting = pending(staged).unionByName(staging_as_text(spark.read.parquet(run.path("staging")))).checkpoint()
+    waiting = pending(staged).unionByName(staging_as_text(spark.read.parquet(run.path("staging"))))
     added, quarantine = new_fact_rows(waiting, sales, max_sale_id(sales))
     run.write(quarantine, "quarantine")
     run.append(added, sales, "sales")
